@@ -110,9 +110,11 @@ ANSWER_SCHEMA = schemas.ddl(schemas.GAZETTEER)
 
 
 def _call_resolver(resolver: Callable[[str], Iterable[Mapping[str, Any]]]):
+    names = [f.name for f in schemas.GAZETTEER.fields]
+
     def run(batches):
         for pdf in batches:
-            out = {f.name: [] for f in schemas.GAZETTEER.fields}
+            out = {name: [] for name in names}
             for address in pdf["address"]:
                 answers = list(resolver(address) or [])
                 if not answers:

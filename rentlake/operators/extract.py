@@ -28,6 +28,7 @@ CARD_SCHEMA = "page_id bigint, scrape_date date, card_index int, " + schemas.ddl
 
 def _cards_of_pages(selectors: CardSelectors):
     parse = html_cards.parse_cards
+    names = list(schemas.CARD_TEXT_COLUMNS)
 
     def run(batches):
         for pdf in batches:
@@ -44,7 +45,7 @@ def _cards_of_pages(selectors: CardSelectors):
                         c.append(value)
             out = {"page_id": pd.array(ids, dtype="int64"), "scrape_date": dates,
                    "card_index": pd.array(idx, dtype="int32")}
-            for name, values in zip(schemas.CARD_TEXT_COLUMNS, cols):
+            for name, values in zip(names, cols):
                 out[name] = values
             yield pd.DataFrame(out)
 
