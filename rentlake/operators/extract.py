@@ -43,7 +43,9 @@ def _cards_of_pages(selectors: CardSelectors):
                     idx.append(i)
                     for c, value in zip(cols, fields):
                         c.append(value)
-            out = {"page_id": pd.array(ids, dtype="int64"), "scrape_date": dates,
+            if not ids:
+                continue
+            out = {"page_id": pd.array(ids, dtype="int64"), "scrape_date": pd.Series(dates, dtype="object"),
                    "card_index": pd.array(idx, dtype="int32")}
             for name, values in zip(names, cols):
                 out[name] = values

@@ -28,8 +28,8 @@ DEFAULT_TABLE = "listings"
 
 # -- reference SQL (DuckDB) ------------------------------------------------------
 
-_DIGITS = "TRY_CAST(NULLIF(regexp_replace({c}, '[^0-9]', '', 'g'), '') AS INTEGER)"
-_COUNT = (
+DIGITS_SQL_EXPR = "TRY_CAST(NULLIF(regexp_replace({c}, '[^0-9]', '', 'g'), '') AS INTEGER)"
+COUNT_SQL_EXPR = (
     "TRY_CAST(NULLIF(regexp_extract({c}, "
     "'^[ \\t\\n\\x0B\\f\\r]*([+-]?[0-9]+)(\\.[0-9]*)?[ \\t\\n\\x0B\\f\\r]*$', 1), '') AS INTEGER)"
 )
@@ -37,12 +37,12 @@ _COUNT = (
 # Bronze rows with the six fields parsed as silver defines them.
 PARSED_BRONZE_SQL = f"""
 SELECT scrape_date, page_id, card_index,
-       {_DIGITS.format(c='price')} AS price,
-       {_DIGITS.format(c='total_price')} AS total_price,
+       {DIGITS_SQL_EXPR.format(c='price')} AS price,
+       {DIGITS_SQL_EXPR.format(c='total_price')} AS total_price,
        address,
-       {_DIGITS.format(c='floor_size')} AS floor_size,
-       {_COUNT.format(c='number_of_rooms')} AS number_of_rooms,
-       {_COUNT.format(c='number_of_bathrooms')} AS number_of_bathrooms
+       {DIGITS_SQL_EXPR.format(c='floor_size')} AS floor_size,
+       {COUNT_SQL_EXPR.format(c='number_of_rooms')} AS number_of_rooms,
+       {COUNT_SQL_EXPR.format(c='number_of_bathrooms')} AS number_of_bathrooms
 FROM bronze_listings
 """
 
@@ -113,12 +113,12 @@ WITH texts AS (
   SELECT price AS value_text FROM bronze_listings UNION
   SELECT total_price FROM bronze_listings UNION
   SELECT floor_size FROM bronze_listings)
-SELECT value_text, {_DIGITS.format(c='value_text')} AS value_int FROM texts"""
+SELECT value_text, {DIGITS_SQL_EXPR.format(c='value_text')} AS value_int FROM texts"""
 COUNT_TO_INT_SQL = f"""
 WITH texts AS (
   SELECT number_of_rooms AS value_text FROM bronze_listings UNION
   SELECT number_of_bathrooms FROM bronze_listings)
-SELECT value_text, {_COUNT.format(c='value_text')} AS value_int FROM texts"""
+SELECT value_text, {COUNT_SQL_EXPR.format(c='value_text')} AS value_int FROM texts"""
 ADDRESS_TO_STRING_SQL = "SELECT DISTINCT address, address AS silver_address FROM bronze_listings"
 NEIGHBORHOOD_SQL = (
     "SELECT DISTINCT address, string_split(address, ',')[2] AS neighborhood FROM bronze_listings"
@@ -207,6 +207,13 @@ def enriched_of(spark: SparkSession, folder: str) -> DataFrame:
                           run_folder(spark, "enriched"))
 
 
+def gold_from(bronze: DataFrame, gazetteer: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Gold for any bronze rows, over a stored E in a fresh shared folder (not stored itself)."""
+    enriched = build_enriched(clean.silver(bronze), gazetteer, run_folder(bronze.sparkSession, "enriched"))
+    return outliers.zscore_cascade(enriched, schemas.OUTLIER_COLUMNS, threshold).kept.select(
+        schemas.GOLD_COLUMNS)
+
+
 def gold_of(spark: SparkSession, folder: str) -> DataFrame:
     """Gold for the folder's tables, over a stored E (the result is not stored)."""
     return outliers.zscore_cascade(enriched_of(spark, folder)).kept.select(schemas.GOLD_COLUMNS)

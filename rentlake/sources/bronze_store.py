@@ -60,11 +60,12 @@ def clear_dates(spark: SparkSession, store: str, dates: list[dt.date]) -> None:
     )
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        names = ", ".join(f"`{f.name}`" for f in schemas.BRONZE_FILE.fields)
+        nothing = ", ".join(
+            f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schemas.BRONZE_FILE.fields)
         for day in dates:
             spark.sql(
                 f"INSERT OVERWRITE TABLE {name} PARTITION (scrape_date = DATE'{day.isoformat()}') "
-                f"SELECT {names} FROM {name} WHERE false"
+                f"SELECT {nothing} WHERE false"
             )
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
