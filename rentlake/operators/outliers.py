@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,17 +92,18 @@ class Cascade:
 
 
 def zscore_cascade(df: DataFrame, columns: list[str] | None = None,
-                   threshold: float = 3.0) -> Cascade:
+                   threshold: float = 3.0, first: Moments | None = None) -> Cascade:
     """Filter ``columns`` in order, recomputing statistics on the survivors.
 
     ``df`` should be a stored table (see ``rentlake.runtime.materialize``),
-    since every step re-reads it with the previous steps' filters.
+    since every step re-reads it with the previous steps' filters. ``first``
+    may carry the first column's statistics over ``df`` when already known.
     """
     columns = list(columns or schemas.OUTLIER_COLUMNS)
     current = df
     steps = []
-    for c in columns:
-        m = column_moments(current, c)
+    for i, c in enumerate(columns):
+        m = first if (i == 0 and first is not None) else column_moments(current, c)
         steps.append(m)
         current = current.where(keep_predicate(c, m, threshold))
     return Cascade(current, steps)
@@ -131,16 +133,34 @@ def zscore_until_stable(df: DataFrame, columns: list[str] | None = None,
     """Repeat the cascade until a pass removes no row or no row is left.
 
     Returns the surviving rows and the number of passes run, counting the
-    last one, which removed nothing.
+    last one, which removed nothing. The passes iterate over a cached
+    projection of the filtered columns only, re-cached after every pass so
+    each aggregate plans over a short lineage; since every filter is a
+    function of those columns, the accumulated filters are applied to the
+    full rows once at the end.
     """
-    current = df
-    before = current.count()
+    columns = list(columns or schemas.OUTLIER_COLUMNS)
+    current = df.select(columns).persist(StorageLevel.MEMORY_AND_DISK)
+    predicates: list[Column] = []
     passes = 0
-    while passes < max_passes:
-        passes += 1
-        current = zscore_cascade(current, columns, threshold).kept
-        after = current.count()
-        if after == before or after == 0:
-            break
-        before = after
-    return current, passes
+    try:
+        leading = column_moments(current, columns[0])
+        before = leading.n
+        while before and passes < max_passes:
+            passes += 1
+            cascade = zscore_cascade(current, columns, threshold, first=leading)
+            survivors = cascade.kept.persist(StorageLevel.MEMORY_AND_DISK)
+            # The next pass's first statistics count the survivors; one more job only at the end.
+            leading = column_moments(survivors, columns[0])
+            current.unpersist()
+            current = survivors
+            predicates += [keep_predicate(m.column, m, threshold) for m in cascade.steps]
+            if leading.n == before or leading.n == 0:
+                break
+            before = leading.n
+    finally:
+        current.unpersist()
+    kept = df
+    for predicate in predicates:
+        kept = kept.where(predicate)
+    return kept, passes

@@ -65,6 +65,19 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath)]
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread ``df`` over at least ``partitions`` tasks (default: the cluster's parallelism).
+
+    A table stored as a few large unsplittable files scans in a few tasks;
+    this adds one round-robin shuffle only in that case. A large table
+    already has more input splits than cores and is returned unchanged.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def materialize(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as Parquet to ``folder`` and return a scan of it.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlake import schemas
+from rentlake.runtime import spread
 
 
 def table_path(folder: str, name: str) -> str:
@@ -42,10 +43,12 @@ class TableFolder:
         return table_path(self.folder, name)
 
     def result_pages(self) -> DataFrame:
-        return read_result_pages(self.spark, self.path("result_pages"))
+        """Saved pages, spread over all cores: parsing a page is the costliest step."""
+        return spread(read_result_pages(self.spark, self.path("result_pages")))
 
     def bronze_listings(self) -> DataFrame:
-        return read_bronze_table(self.spark, self.path("bronze_listings"))
+        """Bronze snapshots, spread over all cores when stored in too few splits."""
+        return spread(read_bronze_table(self.spark, self.path("bronze_listings")))
 
     def gazetteer(self) -> DataFrame:
         return read_gazetteer(self.spark, self.path("gazetteer"))
