@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlparse
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,15 +11,31 @@ from pyspark.sql import types as T
 from rentlake import schemas
 
 
-def _norm(path: str) -> str:
-    p = path.rstrip("/")
-    return p[len("file:"):] if p.startswith("file:") else p
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The fully qualified URI of a path, as Spark reports input files."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return jvm.org.apache.hadoop.fs.Path(fs.makeQualified(jpath).toUri()).toString().rstrip("/")
+
+
+def _uri_key(uri: str) -> tuple[str, str, str]:
+    parts = urlparse(uri)
+    return parts.scheme, parts.netloc, unquote(parts.path).rstrip("/")
 
 
 def reads_path(df: DataFrame, path: str) -> bool:
-    """Whether the plan of ``df`` reads any file under ``path``."""
-    target = _norm(path) + "/"
-    return any(_norm(f).startswith(target) or _norm(f) == target[:-1] for f in df.inputFiles())
+    """Whether the plan of ``df`` reads any file under ``path``.
+
+    The target is qualified once; input files, already qualified URIs, are
+    compared by scheme, authority and path without further JVM calls.
+    """
+    scheme, netloc, target = _uri_key(_qualified(df.sparkSession, path))
+    for f in df.inputFiles():
+        s, n, source = _uri_key(f)
+        if (s, n) == (scheme, netloc) and (source == target or source.startswith(target + "/")):
+            return True
+    return False
 
 
 def layer_overwrite(df: DataFrame, path: str) -> int:
