@@ -135,6 +135,30 @@ ZSCORE_FILTER_SQL = f"WITH {ENRICHED_CTES_SQL}, " + cascade_ctes_sql("enriched",
     " SELECT * FROM step_out"
 )
 ZSCORE_CASCADE_SQL = GOLD_SQL
+
+
+def until_stable_sql(max_passes: int = 40) -> str:
+    """Repeated cascade unrolled ``max_passes`` times.
+
+    A pass that removes nothing is a fixed point (the next pass sees the same
+    rows and statistics), so extra unrolled passes change nothing; ``passes``
+    is the first pass that removed no row or left none.
+    """
+    ctes = [ENRICHED_CTES_SQL.strip(), "pass0_out AS (SELECT * FROM enriched)"]
+    for k in range(1, max_passes + 1):
+        ctes.append(cascade_ctes_sql(f"pass{k - 1}_out", schemas.OUTLIER_COLUMNS, prefix=f"pass{k}_s"))
+        ctes.append(f"pass{k}_out AS (SELECT * FROM pass{k}_s_out)")
+    counts = " UNION ALL ".join(f"SELECT {k} AS k, count(*) AS n FROM pass{k}_out" for k in range(max_passes + 1))
+    ctes.append(f"sizes AS ({counts})")
+    ctes.append(
+        "stop AS (SELECT min(b.k) AS passes FROM sizes a JOIN sizes b ON b.k = a.k + 1 "
+        "WHERE b.n = a.n OR b.n = 0)"
+    )
+    return (f"WITH {', '.join(ctes)} SELECT {_NINE}, CAST(stop.passes AS INTEGER) AS passes "
+            f"FROM pass{max_passes}_out, stop")
+
+
+ZSCORE_UNTIL_STABLE_SQL = until_stable_sql()
 OUTLIER_AUDIT_SQL = f"""WITH {GOLD_CTES_SQL}
 """ + "\nUNION ALL\n".join(
     f"""SELECT p.*, {i} AS step, '{c}' AS removed_by,

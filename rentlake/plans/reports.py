@@ -379,6 +379,18 @@ SELECT c.scrape_date, c.rows, c.rows - d.distinct_rows AS repeated_rows, c.bad_p
        c.no_neighborhood
 FROM counts c JOIN distinct_rows d USING (scrape_date)"""
 
+NEIGHBORHOOD_RENT_QUANTILES_SQL = f"""WITH {GOLD_CTES_SQL},
+ranked AS (
+  SELECT neighborhood, price,
+         row_number() OVER (PARTITION BY neighborhood ORDER BY price) AS pos,
+         count(*) OVER (PARTITION BY neighborhood) AS n
+  FROM gold)
+SELECT neighborhood, n AS listings,
+       max(price) FILTER (WHERE pos = CAST(ceil(0.25 * n) AS BIGINT)) AS p25,
+       max(price) FILTER (WHERE pos = CAST(ceil(0.5 * n) AS BIGINT)) AS p50,
+       max(price) FILTER (WHERE pos = CAST(ceil(0.75 * n) AS BIGINT)) AS p75
+FROM ranked GROUP BY neighborhood, n"""
+
 ADDRESS_VARIANTS_SQL = """
 WITH per_address AS (
   SELECT address, count(*) AS rows FROM bronze_listings WHERE address <> '' GROUP BY address),

@@ -170,6 +170,21 @@ def daily_card_counts_stream(spark: SparkSession, source: str, store: str, check
     return query
 
 
+# -- reference SQL (DuckDB) for the final state of the running profile -------------------
+
+def _profile_sql() -> str:
+    from rentlake.plans.medallion import SILVER_CTES_SQL
+
+    return f"""WITH {SILVER_CTES_SQL}
+SELECT string_split(address, ',')[2] AS neighborhood, count(*) AS listings,
+       avg(price) AS avg_price, avg(floor_size) AS avg_floor_size
+FROM silver WHERE string_split(address, ',')[2] IS NOT NULL
+GROUP BY string_split(address, ',')[2]"""
+
+
+NEIGHBORHOOD_PROFILE_STREAM_SQL = _profile_sql()
+
+
 # -- queries over a table folder -------------------------------------------------------
 
 def _table_source(folder: str, name: str) -> tuple[str, str]:

@@ -8,6 +8,7 @@ import pytest
 from conftest import assert_same_rows
 
 from rentlake.plans import extraction, medallion, quality, reports
+from rentlake.streaming import listings as streams
 
 CASES = {
     "page_scan": (extraction.page_scan_from_tables, extraction.PAGE_SCAN_SQL),
@@ -43,6 +44,11 @@ CASES = {
     "listing_history": (reports.listing_history_from_tables, reports.LISTING_HISTORY_SQL),
     "bronze_quality_report": (reports.bronze_quality_report_from_tables, reports.BRONZE_QUALITY_REPORT_SQL),
     "address_variants": (reports.address_variants_from_tables, reports.ADDRESS_VARIANTS_SQL),
+    "neighborhood_rent_quantiles": (reports.neighborhood_rent_quantiles_from_tables,
+                                    reports.NEIGHBORHOOD_RENT_QUANTILES_SQL),
+    "zscore_until_stable": (medallion.zscore_until_stable_from_tables, medallion.ZSCORE_UNTIL_STABLE_SQL),
+    "neighborhood_profile_stream": (streams.neighborhood_profile_stream_from_tables,
+                                    streams.NEIGHBORHOOD_PROFILE_STREAM_SQL),
 }
 
 
