@@ -14,6 +14,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from rentlake.session import with_recommended_conf
+
 
 def _data_dir() -> str:
     value = os.environ.get("TEST_DATA_DIR")
@@ -45,15 +47,12 @@ def odd_dir(data_dir) -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="rentlake-tests-")
-    builder = (
+    builder = with_recommended_conf(
         SparkSession.builder.master("local[8]")
         .appName("rentlake-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
