@@ -194,6 +194,51 @@ def listing_history(bronze: DataFrame) -> DataFrame:
                       F.col("last.price").alias("last_price"))
 
 
+def flat_days(bronze: DataFrame) -> DataFrame:
+    """One row per (flat, day) with the largest rent shown for the flat that day."""
+    parsed = clean.parse_listings(bronze, keep=("scrape_date",)).drop("total_price")
+    rows = clean.drop_incomplete(parsed, ["price", "floor_size", "number_of_rooms", "number_of_bathrooms"])
+    return rows.groupBy(*FLAT_KEY, "scrape_date").agg(F.max("price").alias("price"))
+
+
+def listing_churn(bronze: DataFrame) -> DataFrame:
+    """Per snapshot day: flats seen, flats seen for the first time, flats seen for the last time.
+
+    last_seen_flats is NULL on the latest day, whose successors are unknown.
+    Flats are those of ``listing_history``.
+    """
+    days = flat_days(bronze)
+    spans = days.groupBy(*FLAT_KEY).agg(F.min("scrape_date").alias("first_seen"),
+                                        F.max("scrape_date").alias("last_seen"))
+    seen = days.groupBy("scrape_date").agg(F.count(F.lit(1)).alias("flats"))
+    first = spans.groupBy(F.col("first_seen").alias("scrape_date")).agg(F.count(F.lit(1)).alias("new_flats"))
+    last = spans.groupBy(F.col("last_seen").alias("scrape_date")).agg(F.count(F.lit(1)).alias("gone"))
+    latest = seen.agg(F.max("scrape_date")).first()[0]
+    joined = seen.join(first, "scrape_date", "left").join(last, "scrape_date", "left")
+    return joined.select(
+        "scrape_date", "flats",
+        F.coalesce("new_flats", F.lit(0)).alias("new_flats"),
+        F.when(F.col("scrape_date") < F.lit(latest), F.coalesce("gone", F.lit(0))).alias("last_seen_flats"),
+    )
+
+
+def rent_change_events(bronze: DataFrame) -> DataFrame:
+    """Each day a flat's rent differs from the rent at its previous sighting.
+
+    The rent of a flat on a day is the largest shown that day. The window runs
+    per flat over its days only, so its size is bounded by the history length.
+    """
+    days = flat_days(bronze)
+    by_flat = Window.partitionBy(*FLAT_KEY).orderBy("scrape_date")
+    paired = days.select(
+        *FLAT_KEY, "scrape_date", "price",
+        F.lag("scrape_date").over(by_flat).alias("previous_date"),
+        F.lag("price").over(by_flat).alias("previous_price"),
+    )
+    return paired.where(F.col("previous_price").isNotNull() & (F.col("price") != F.col("previous_price"))) \
+        .select(*FLAT_KEY, "scrape_date", "previous_date", "previous_price", "price")
+
+
 def daily_distinct_addresses_approx(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Rows per day and a HyperLogLog++ estimate of distinct non-empty addresses."""
     address = F.when(F.col("address") != "", F.col("address"))
@@ -286,6 +331,8 @@ rent_trend_by_day_from_tables = _bronze_report(rent_trend_by_day)
 neighborhood_rent_trend_from_tables = _bronze_report(neighborhood_rent_trend)
 listing_history_from_tables = _bronze_report(listing_history)
 daily_distinct_addresses_approx_from_tables = _bronze_report(daily_distinct_addresses_approx)
+listing_churn_from_tables = _bronze_report(listing_churn)
+rent_change_events_from_tables = _bronze_report(rent_change_events)
 bronze_quality_report_from_tables = _bronze_report(bronze_quality_report)
 address_variants_from_tables = _bronze_report(address_variants)
 
@@ -379,6 +426,33 @@ SELECT c.scrape_date, c.rows, c.rows - d.distinct_rows AS repeated_rows, c.bad_p
        c.no_neighborhood
 FROM counts c JOIN distinct_rows d USING (scrape_date)"""
 
+_FLAT_DAYS_SQL = f"""parsed AS ({PARSED_BRONZE_SQL}),
+flat_days AS (
+  SELECT address, floor_size, number_of_rooms, number_of_bathrooms, scrape_date, max(price) AS price
+  FROM parsed WHERE price IS NOT NULL AND floor_size IS NOT NULL AND number_of_rooms IS NOT NULL
+    AND number_of_bathrooms IS NOT NULL
+  GROUP BY address, floor_size, number_of_rooms, number_of_bathrooms, scrape_date)"""
+
+LISTING_CHURN_SQL = f"""WITH {_FLAT_DAYS_SQL},
+spans AS (SELECT min(scrape_date) AS first_seen, max(scrape_date) AS last_seen FROM flat_days
+          GROUP BY address, floor_size, number_of_rooms, number_of_bathrooms),
+seen AS (SELECT scrape_date, count(*) AS flats FROM flat_days GROUP BY scrape_date),
+first AS (SELECT first_seen AS scrape_date, count(*) AS n FROM spans GROUP BY first_seen),
+last AS (SELECT last_seen AS scrape_date, count(*) AS n FROM spans GROUP BY last_seen)
+SELECT s.scrape_date, s.flats, coalesce(f.n, 0) AS new_flats,
+       CASE WHEN s.scrape_date < (SELECT max(scrape_date) FROM seen) THEN coalesce(l.n, 0) END
+         AS last_seen_flats
+FROM seen s LEFT JOIN first f USING (scrape_date) LEFT JOIN last l USING (scrape_date)"""
+
+RENT_CHANGE_EVENTS_SQL = f"""WITH {_FLAT_DAYS_SQL},
+paired AS (
+  SELECT *, lag(scrape_date) OVER w AS previous_date, lag(price) OVER w AS previous_price
+  FROM flat_days
+  WINDOW w AS (PARTITION BY address, floor_size, number_of_rooms, number_of_bathrooms ORDER BY scrape_date))
+SELECT address, floor_size, number_of_rooms, number_of_bathrooms, scrape_date, previous_date,
+       previous_price, price
+FROM paired WHERE previous_price IS NOT NULL AND price <> previous_price"""
+
 NEIGHBORHOOD_RENT_QUANTILES_SQL = f"""WITH {GOLD_CTES_SQL},
 ranked AS (
   SELECT neighborhood, price,
