@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,12 +65,17 @@ def lookup_join(
         return big.join(F.broadcast(lookup), key, "left")
     spark = big.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    total = big.count()
-    share = max(1, total // max(1, partitions))
-    hot = (
-        big.groupBy(key).count().where(F.col("count") > share)
-        .orderBy(F.col("count").desc()).limit(partitions).collect()
-    )
+    # One scan of the big side: per-key counts (combined map-side), kept for two small queries.
+    counts = big.groupBy(key).count().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = counts.agg(F.sum("count")).first()[0] or 0
+        share = max(1, total // max(1, partitions))
+        hot = (
+            counts.where(F.col("count") > share)
+            .orderBy(F.col("count").desc()).limit(partitions).collect()
+        )
+    finally:
+        counts.unpersist()
     if not hot:
         return big.join(lookup, key, "left")
     hot_keys = [r[key] for r in hot]

@@ -161,3 +161,35 @@ def test_html_folder_reads_whole_files_and_names(spark, tmp_store):
     rows = imports.html_folder_to_bronze(spark, root).orderBy("card_index").collect()
     assert len(rows) == 4
     assert {(r.scrape_date, r.page_id) for r in rows} == {(MON, 77)}
+
+
+def test_nightly_refresh_stops_at_the_first_failed_stage(spark, tmp_store):
+    import os
+
+    from rentlake.plans.imports import nightly_refresh
+
+    root = tmp_store
+    older = spark.createDataFrame(
+        [(dt.date(2024, 6, 30), 90 + i, 0, f"R$ {1000 + 37 * i}", f"R$ {1300 + 41 * i}",
+          f"Rua {i}, Bairro {i % 2}, Cidade", f"{40 + i} m²", "2", "1") for i in range(30)],
+        schemas.BRONZE)
+    bronze_store.bronze_write(older, f"{root}/bronze")
+    gazetteer = spark.createDataFrame(
+        [(f"Rua {i}, Bairro {i % 2}, Cidade", 0, -23.5 - i / 1000, -46.6 + i / 1000, "x", "ROOFTOP",
+          dt.datetime(2024, 1, 1)) for i in range(30)] +
+        [("Rua A, 10, Centro, Cidade", 0, -23.51, -46.61, "x", "ROOFTOP", dt.datetime(2024, 1, 1))],
+        schemas.GAZETTEER)
+    pages = pages_df(spark, [(1, 0, MON, 200, page_html(CARDS)), (2, 12, TUE, 429, "blocked")])
+    served = nightly_refresh(pages, gazetteer, MON, f"{root}/bronze", f"{root}/silver", f"{root}/gold",
+                             database="nightly_test", table="listings")
+    first = sorted(map(tuple, served.collect()))
+    assert served.schema == schemas.SERVING and len(first) > 0
+    layers_before = {d: sorted(os.listdir(f"{root}/{d}")) for d in ("silver", "gold")}
+    with pytest.raises(ValueError, match="2024-07-02"):
+        nightly_refresh(pages, gazetteer, TUE, f"{root}/bronze", f"{root}/silver", f"{root}/gold",
+                        database="nightly_test", table="listings")
+    assert {d: sorted(os.listdir(f"{root}/{d}")) for d in ("silver", "gold")} == layers_before
+    assert sorted(map(tuple, spark.table("nightly_test.listings").collect())) == first
+    again = nightly_refresh(pages, gazetteer, MON, f"{root}/bronze", f"{root}/silver", f"{root}/gold",
+                            database="nightly_test", table="listings")
+    assert sorted(map(tuple, again.collect())) == first
