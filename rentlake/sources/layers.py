@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentlake import schemas
+from rentlake.runtime import path_exists
 
 
 def _qualified(spark: SparkSession, path: str) -> str:
@@ -27,9 +28,12 @@ def _uri_key(uri: str) -> tuple[str, str, str]:
 def reads_path(df: DataFrame, path: str) -> bool:
     """Whether the plan of ``df`` reads any file under ``path``.
 
-    The target is qualified once; input files, already qualified URIs, are
-    compared by scheme, authority and path without further JVM calls.
+    Nothing can read a path that does not exist yet, so the input files are
+    listed only when it does. The target is qualified once; input files,
+    already qualified URIs, are compared without further JVM calls.
     """
+    if not path_exists(df.sparkSession, path):
+        return False
     scheme, netloc, target = _uri_key(_qualified(df.sparkSession, path))
     for f in df.inputFiles():
         s, n, source = _uri_key(f)
