@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import html
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from rentlake.functions.html_cards import CardSelectors, count_cards, parse_cards
 
 EMPTY = ("", "", "", "", "", "")
@@ -95,3 +100,35 @@ def test_custom_selectors():
     sel = CardSelectors(card_class="item", floor_size_prop="area")
     page = '<li class="item"><p itemprop="area">33</p></li>'
     assert parse_cards(page, sel) == [("", "", "", "33", "", "")]
+
+
+# -- round trip on generated cards -----------------------------------------------------
+
+FIELD_TEXT = st.text(st.sampled_from(list("ab R$0123456789.,-/&<>'\"²ã\xa0\n\t")), max_size=12)
+FILLER = st.sampled_from(["", "<br>", "<img src='a.png'>", "<!-- x <p> -->", "<script>var s='<p>';</script>",
+                          "<span>t</span>", "<p class='card__description'>texto &amp; mais</p>"])
+
+
+def _render(fields, filler):
+    price, total, street, heading, floor, rooms, baths = (html.escape(f) for f in fields)
+    return (
+        f'<div class="l-card l-card__content">{filler}'
+        f'<section class="card__location"><h2 class="card__address">{heading}</h2>{filler}'
+        f'<p class="card__street">{street}</p></section>'
+        f'<p itemprop="floorSize">{floor}</p>{filler}<p itemprop="numberOfRooms">{rooms}</p>'
+        f'<p itemprop="numberOfBathroomsTotal">{baths}</p>'
+        f'<div class="listing-price"><p class="l-text--variant-heading-small">{total}</p>'
+        f'<p class="l-text--variant-body-small">{price}</p></div></div>'
+    )
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.tuples(st.tuples(*[FIELD_TEXT] * 7), FILLER), max_size=5), FILLER)
+def test_generated_cards_round_trip(cards, between):
+    page = "<html><body>" + between.join(_render(f, filler) for f, filler in cards) + "</body></html>"
+    expected = [
+        (price, total, f"{street}, {heading}", floor.strip(), rooms.strip(), baths.strip())
+        for (price, total, street, heading, floor, rooms, baths), _ in cards
+    ]
+    assert parse_cards(page) == expected
+    assert count_cards(page) == len(cards)
