@@ -57,6 +57,44 @@ def ungeocoded_addresses(silver: DataFrame, gazetteer: DataFrame) -> DataFrame:
     )
 
 
+# Mean Earth radius in kilometres, for great-circle distances.
+EARTH_RADIUS_KM = 6371.0088
+
+
+def great_circle_km(lat1, lon1, lat2, lon2):
+    """Haversine distance in kilometres between two points given in degrees."""
+    dlat = F.radians(lat2 - lat1)
+    dlon = F.radians(lon2 - lon1)
+    a = F.pow(F.sin(dlat / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlon / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+
+
+def gazetteer_quality(gazetteer: DataFrame, max_km: float = 20.0, accuracy: int = 10_000) -> DataFrame:
+    """Addresses whose first geocoder answer lies far from the centre of their area.
+
+    The area is the comma field before the city (``<street>[, <number>],
+    <area>, <city>``), trimmed, so house numbers do not form areas. Its centre
+    is the median latitude and median longitude of the first answers of its
+    addresses, so a few wrong matches cannot move it. Answers without geometry
+    are not judged. ``answers`` counts the address's distinct ranks.
+    """
+    ranks = gazetteer.groupBy("address").agg(F.count_distinct("result_rank").alias("answers"))
+    first = enrich.first_answers(gazetteer).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    area = F.trim(F.try_element_at(F.split("address", ",", -1), F.lit(-2)))
+    located = first.withColumn("area", area).where(F.col("area").isNotNull())
+    centres = located.groupBy("area").agg(
+        F.percentile_approx("latitude", 0.5, accuracy).alias("centre_latitude"),
+        F.percentile_approx("longitude", 0.5, accuracy).alias("centre_longitude"),
+    )
+    judged = enrich.lookup_join(located, centres, "area").withColumn(
+        "distance_km", great_circle_km(F.col("latitude"), F.col("longitude"),
+                                       F.col("centre_latitude"), F.col("centre_longitude")))
+    far = judged.where(F.col("distance_km") > F.lit(max_km))
+    return far.join(ranks, "address").select(
+        "address", "area", "latitude", "longitude", "centre_latitude", "centre_longitude",
+        "distance_km", "answers")
+
+
 def serving_diff(new: DataFrame, published: DataFrame) -> DataFrame:
     """Rows added to and removed from a layer, compared on all gold columns."""
     cols = schemas.GOLD_COLUMNS
@@ -76,6 +114,10 @@ def silver_quarantine_from_tables(spark: SparkSession, folder: str) -> DataFrame
         *[f.name for f in schemas.BRONZE.fields], "failed_fields")
 
 
+def gazetteer_quality_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return gazetteer_quality(TableFolder(spark, folder).gazetteer())
+
+
 def ungeocoded_addresses_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return ungeocoded_addresses(silver_of(spark, folder), TableFolder(spark, folder).gazetteer())
 
@@ -110,3 +152,33 @@ SELECT s.address, count(*) AS silver_rows,
 FROM silver s LEFT JOIN best b ON s.address = b.address
 WHERE b.latitude IS NULL OR b.longitude IS NULL
 GROUP BY s.address"""
+
+GAZETTEER_QUALITY_SQL = """
+WITH first AS (
+  SELECT address, latitude, longitude FROM (
+    SELECT address, latitude, longitude,
+           row_number() OVER (PARTITION BY address ORDER BY result_rank) AS rn
+    FROM gazetteer) WHERE rn = 1 AND latitude IS NOT NULL AND longitude IS NOT NULL),
+located AS (SELECT *, trim(string_split(address, ',')[-2]) AS area FROM first
+            WHERE len(string_split(address, ',')) >= 2),
+lat_ranked AS (SELECT area, latitude AS v,
+                      row_number() OVER (PARTITION BY area ORDER BY latitude) AS pos,
+                      count(*) OVER (PARTITION BY area) AS n FROM located),
+lon_ranked AS (SELECT area, longitude AS v,
+                      row_number() OVER (PARTITION BY area ORDER BY longitude) AS pos,
+                      count(*) OVER (PARTITION BY area) AS n FROM located),
+centres AS (
+  SELECT a.area, a.v AS centre_latitude, b.v AS centre_longitude
+  FROM lat_ranked a JOIN lon_ranked b USING (area)
+  WHERE a.pos = CAST(ceil(0.5 * a.n) AS BIGINT) AND b.pos = CAST(ceil(0.5 * b.n) AS BIGINT)),
+judged AS (
+  SELECT l.*, c.centre_latitude, c.centre_longitude,
+         2 * 6371.0088 * asin(least(1.0, sqrt(
+           pow(sin(radians(c.centre_latitude - l.latitude) / 2), 2)
+           + cos(radians(l.latitude)) * cos(radians(c.centre_latitude))
+             * pow(sin(radians(c.centre_longitude - l.longitude) / 2), 2)))) AS distance_km
+  FROM located l JOIN centres c USING (area)),
+ranks AS (SELECT address, count(DISTINCT result_rank) AS answers FROM gazetteer GROUP BY address)
+SELECT j.address, j.area, j.latitude, j.longitude, j.centre_latitude, j.centre_longitude,
+       j.distance_km, r.answers
+FROM judged j JOIN ranks r USING (address) WHERE j.distance_km > 20.0"""

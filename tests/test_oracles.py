@@ -44,6 +44,7 @@ CASES = {
     "listing_history": (reports.listing_history_from_tables, reports.LISTING_HISTORY_SQL),
     "bronze_quality_report": (reports.bronze_quality_report_from_tables, reports.BRONZE_QUALITY_REPORT_SQL),
     "address_variants": (reports.address_variants_from_tables, reports.ADDRESS_VARIANTS_SQL),
+    "gazetteer_quality": (quality.gazetteer_quality_from_tables, quality.GAZETTEER_QUALITY_SQL),
     "listing_churn": (reports.listing_churn_from_tables, reports.LISTING_CHURN_SQL),
     "rent_change_events": (reports.rent_change_events_from_tables, reports.RENT_CHANGE_EVENTS_SQL),
     "neighborhood_rent_quantiles": (reports.neighborhood_rent_quantiles_from_tables,
