@@ -96,12 +96,19 @@ def gazetteer_quality(gazetteer: DataFrame, max_km: float = 20.0, accuracy: int
 
 
 def serving_diff(new: DataFrame, published: DataFrame) -> DataFrame:
-    """Rows added to and removed from a layer, compared on all gold columns."""
+    """Rows added to and removed from a layer, compared on all gold columns.
+
+    Both row sets are stacked with a side marker and grouped on the nine
+    columns: one aggregation (combined map-side, a single shuffle) tells for
+    every distinct row on which sides it occurs. Grouping compares NULLs as
+    equal and doubles by value.
+    """
     cols = schemas.GOLD_COLUMNS
-    new_rows, old_rows = new.select(cols).distinct(), published.select(cols).distinct()
-    added = new_rows.join(old_rows, cols, "left_anti").withColumn("change", F.lit("added"))
-    removed = old_rows.join(new_rows, cols, "left_anti").withColumn("change", F.lit("removed"))
-    return added.unionByName(removed)
+    stacked = new.select(*cols, F.lit(1).alias("in_new"), F.lit(0).alias("in_old")).unionByName(
+        published.select(*cols, F.lit(0).alias("in_new"), F.lit(1).alias("in_old")))
+    sides = stacked.groupBy(*cols).agg(F.max("in_new").alias("in_new"), F.max("in_old").alias("in_old"))
+    return sides.where(F.col("in_new") != F.col("in_old")).select(
+        *cols, F.when(F.col("in_new") == 1, F.lit("added")).otherwise(F.lit("removed")).alias("change"))
 
 
 # -- queries over a table folder -------------------------------------------------------

@@ -174,31 +174,30 @@ FLAT_KEY = ["address", "floor_size", "number_of_rooms", "number_of_bathrooms"]
 def listing_history(bronze: DataFrame) -> DataFrame:
     """Per recognisable flat: first and last day seen, days seen and how its rent moved.
 
-    A flat is one (address, floor_size, rooms, bathrooms). last_price is the
-    largest rent among its rows on the last day, taken with ``max_by`` over
-    (day, rent) so the whole history is one aggregation.
+    A flat is one (address, floor_size, rooms, bathrooms). The history is
+    first reduced to one row per flat and day (largest and smallest rent that
+    day), then to one row per flat; last_price is the largest rent on the
+    last day, taken with ``max_by`` over the day.
     """
-    parsed = clean.parse_listings(bronze, keep=("scrape_date",)).drop("total_price")
-    rows = clean.drop_incomplete(parsed, ["price", "floor_size", "number_of_rooms", "number_of_bathrooms"])
-    # One row per flat, day and rent first: repeats collapse map-side before counting days.
-    daily = rows.select(*FLAT_KEY, "scrape_date", "price").distinct()
-    per = daily.groupBy(*FLAT_KEY).agg(
+    days = flat_days(bronze)
+    per = days.groupBy(*FLAT_KEY).agg(
         F.min("scrape_date").alias("first_seen"),
         F.max("scrape_date").alias("last_seen"),
-        F.count_distinct("scrape_date").cast("int").alias("days_seen"),
-        F.min("price").alias("min_price"),
+        F.count(F.lit(1)).cast("int").alias("days_seen"),
+        F.min("min_price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.max(F.struct("scrape_date", "price")).alias("last"),
+        F.max_by("price", "scrape_date").alias("last_price"),
     )
     return per.select(*FLAT_KEY, "first_seen", "last_seen", "days_seen", "min_price", "max_price",
-                      F.col("last.price").alias("last_price"))
+                      "last_price")
 
 
 def flat_days(bronze: DataFrame) -> DataFrame:
-    """One row per (flat, day) with the largest rent shown for the flat that day."""
+    """One row per (flat, day): the largest (``price``) and smallest rent shown that day."""
     parsed = clean.parse_listings(bronze, keep=("scrape_date",)).drop("total_price")
     rows = clean.drop_incomplete(parsed, ["price", "floor_size", "number_of_rooms", "number_of_bathrooms"])
-    return rows.groupBy(*FLAT_KEY, "scrape_date").agg(F.max("price").alias("price"))
+    return rows.groupBy(*FLAT_KEY, "scrape_date").agg(
+        F.max("price").alias("price"), F.min("price").alias("min_price"))
 
 
 def listing_churn(bronze: DataFrame) -> DataFrame:
@@ -228,7 +227,7 @@ def rent_change_events(bronze: DataFrame) -> DataFrame:
     The rent of a flat on a day is the largest shown that day. The window runs
     per flat over its days only, so its size is bounded by the history length.
     """
-    days = flat_days(bronze)
+    days = flat_days(bronze).drop("min_price")
     by_flat = Window.partitionBy(*FLAT_KEY).orderBy("scrape_date")
     paired = days.select(
         *FLAT_KEY, "scrape_date", "price",
@@ -251,27 +250,32 @@ def daily_distinct_addresses_approx(bronze: DataFrame, rsd: float = 0.01) -> Dat
 def bronze_quality_report(bronze: DataFrame) -> DataFrame:
     """Per day: rows, exact repeats, parse failures per field, missing address or neighborhood.
 
-    Repeats are rows minus distinct whole rows; the distinct rows come from a
-    pre-aggregation on all nine columns, counted per day and joined back.
+    One aggregation over all nine columns counts the copies of each distinct
+    row (combined map-side); fields are then parsed once per distinct row and
+    every count is weighted by its copies, so bronze is scanned and shuffled
+    once and repeats are parsed once.
     """
-    parsed = bronze.select(
-        "scrape_date",
+    columns = [f.name for f in schemas.BRONZE.fields]
+    distinct = bronze.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    parsed = distinct.select(
+        "scrape_date", "copies",
         *[c.alias(f"parsed_{name}") for c, name in zip(parsed_listing_columns(), schemas.SILVER_COLUMNS)],
     )
-    counts = parsed.groupBy("scrape_date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.col(f"parsed_{c}").isNull()).alias(f"bad_{SHORT_NAMES.get(c, c)}")
+
+    def weighted(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0)).cast("long")
+
+    per_day = parsed.groupBy("scrape_date").agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        *[weighted(F.col(f"parsed_{c}").isNull()).alias(f"bad_{SHORT_NAMES.get(c, c)}")
           for c in schemas.NUMERIC_COLUMNS],
-        F.count_if(F.col("parsed_address") == "").alias("empty_address"),
-        F.count_if(~F.col("parsed_address").contains(",")).alias("no_neighborhood"),
-    )
-    distinct_rows = (
-        bronze.select(*[f.name for f in schemas.BRONZE.fields]).distinct()
-        .groupBy("scrape_date").agg(F.count(F.lit(1)).alias("distinct_rows"))
+        weighted(F.col("parsed_address") == "").alias("empty_address"),
+        weighted(~F.col("parsed_address").contains(",")).alias("no_neighborhood"),
     )
-    return counts.join(distinct_rows, "scrape_date").select(
-        "scrape_date", "rows",
-        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
+    return per_day.select(
+        "scrape_date", F.col("rows").cast("long").alias("rows"),
+        (F.col("rows") - F.col("distinct_rows")).cast("long").alias("repeated_rows"),
         "bad_price", "bad_total_price", "bad_floor_size", "bad_rooms", "bad_bathrooms",
         "empty_address", "no_neighborhood",
     )
