@@ -169,9 +169,9 @@ def resolve_answers(addresses: DataFrame, resolver: Callable[[str], Iterable[Map
 
 
 def resolved_table(answers: DataFrame) -> DataFrame:
-    """One row per asked address: coordinates of its first answer, NULL if none."""
-    best = answers.groupBy("address").agg(
-        F.min_by(F.struct("latitude", "longitude"), "result_rank").alias("best")
-    )
-    return best.select("address", F.col("best.latitude").alias("latitude"),
-                       F.col("best.longitude").alias("longitude"))
+    """One row per asked address: coordinates of its first answer, NULL if none.
+
+    Rows marking an address without answers have a NULL rank, which the
+    lowest-rank choice ignores, so such addresses keep NULL coordinates.
+    """
+    return first_answers(answers)

@@ -1,10 +1,11 @@
 """Reports on gold listings and on the bronze snapshot history.
 
-Every report is a grouped aggregation whose aggregates are algebraic (count,
+The reports are grouped aggregations whose aggregates are algebraic (count,
 sum, avg, min/max, min_by/max_by, regression sums, quantile sketches), so
 Spark combines them map-side before the shuffle: a neighborhood or address
 holding a third of all rows still reaches the reducer as one partial row
-per input partition.
+per input partition. The two windows (ranking, rent changes) run over
+already-aggregated rows whose number per window is bounded.
 """
 
 from __future__ import annotations
@@ -247,6 +248,10 @@ def daily_distinct_addresses_approx(bronze: DataFrame, rsd: float = 0.01) -> Dat
     )
 
 
+# Report column suffixes for the two count fields.
+SHORT_NAMES = {"number_of_rooms": "rooms", "number_of_bathrooms": "bathrooms"}
+
+
 def bronze_quality_report(bronze: DataFrame) -> DataFrame:
     """Per day: rows, exact repeats, parse failures per field, missing address or neighborhood.
 
@@ -281,10 +286,6 @@ def bronze_quality_report(bronze: DataFrame) -> DataFrame:
     )
 
 
-# Report column suffixes for the two count fields.
-SHORT_NAMES = {"number_of_rooms": "rooms", "number_of_bathrooms": "bathrooms"}
-
-
 def address_variants(bronze: DataFrame) -> DataFrame:
     """Address keys (NFC, lower case, white space collapsed) spelled in several ways.
 
