@@ -8,6 +8,10 @@ can be stopped at any point and restarted without losing or repeating rows.
 Deduplication state (one entry per distinct listing or page id) lives in
 the RocksDB state store when the session has not chosen another provider,
 so it can grow past executor memory.
+
+A folder written by a streaming file sink holds a commit log that decides
+which files any reader sees; such a store must be written by its stream
+only, never also by a batch job.
 """
 
 from __future__ import annotations
