@@ -22,9 +22,16 @@ LEGACY_FILE_PATTERN = r"scraped_rent_sp_(\d{4}-\d{2}-\d{2})\.parquet$"
 
 
 def bronze_write(batch: DataFrame, store: str) -> None:
-    """Store a batch of bronze rows, replacing only the dates it holds."""
+    """Store a batch of bronze rows, replacing only the dates it holds.
+
+    The rows are rebalanced on the date before writing: adaptive execution
+    then gives each date a few evenly sized files (splitting a date that
+    holds a large share of the batch) instead of one small file per task
+    and date.
+    """
     (
         batch.select([F.col(f.name).cast(f.dataType) for f in schemas.BRONZE.fields])
+        .hint("rebalance", "scrape_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("scrape_date")
@@ -89,9 +96,9 @@ def read_legacy_day_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def legacy_write(batch: DataFrame, store: str) -> None:
-    """Write legacy rows (no card identity) into a date-partitioned store."""
+    """Write legacy rows (no card identity) into a date-partitioned store, rebalanced by date."""
     (
-        batch.write.mode("overwrite")
+        batch.hint("rebalance", "scrape_date").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("scrape_date")
         .parquet(store)
