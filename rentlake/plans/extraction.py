@@ -8,6 +8,7 @@ batch, and only then replaces that date's partition of the bronze store.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from rentlake.runtime import list_files, remove_own_folder, run_folder
 from rentlake.sources import bronze_store
 from rentlake.sources.tables import TableFolder
 
+log = logging.getLogger(__name__)
+
 # Reference SQL (DuckDB) for the page window of the earliest run date.
 PAGE_WINDOW_SQL = """
 WITH day AS (SELECT min(scrape_date) AS d FROM result_pages)
@@ -104,6 +107,8 @@ def bronze_backfill(pages: DataFrame, first: dt.date | str, last: dt.date | str,
             bronze_store.bronze_write(staged, store)
         empty = [d for d in days if d not in with_cards]
         bronze_store.clear_dates(spark, store, empty)
+        if empty:
+            log.warning("run dates without any card: %s", ", ".join(d.isoformat() for d in empty))
     finally:
         remove_own_folder(spark, staging)
     return empty
