@@ -133,11 +133,13 @@ def zscore_until_stable(df: DataFrame, columns: list[str] | None = None,
     """Repeat the cascade until a pass removes no row or no row is left.
 
     Returns the surviving rows and the number of passes run, counting the
-    last one, which removed nothing. The passes iterate over a cached
-    projection of the filtered columns only, re-cached after every pass so
-    each aggregate plans over a short lineage; since every filter is a
-    function of those columns, the accumulated filters are applied to the
-    full rows once at the end.
+    last one, which removed nothing; raises ``RuntimeError`` rather than
+    return rows that are still changing after ``max_passes`` passes.
+
+    The passes iterate over a cached projection of the filtered columns
+    only, re-cached after every pass so each aggregate plans over a short
+    lineage; since every filter is a function of those columns, the
+    accumulated filters are applied to the full rows once at the end.
     """
     columns = list(columns or schemas.OUTLIER_COLUMNS)
     current = df.select(columns).persist(StorageLevel.MEMORY_AND_DISK)
@@ -158,6 +160,9 @@ def zscore_until_stable(df: DataFrame, columns: list[str] | None = None,
             if leading.n == before or leading.n == 0:
                 break
             before = leading.n
+        else:
+            if before:
+                raise RuntimeError(f"no fixed point after {max_passes} passes of the outlier cascade")
     finally:
         current.unpersist()
     kept = df

@@ -70,3 +70,13 @@ def test_moments_table_matches_single_column_moments(spark):
         m = outliers.column_moments(df, c)
         assert table[c].n == m.n and abs(table[c].mean - m.mean) < 1e-12
         assert abs(table[c].stddev - m.stddev) < 1e-12
+
+
+def test_until_stable_refuses_an_unfinished_result(spark):
+    import pytest
+
+    values = [float(v) for v in range(30)] + [500.0, 900.0, 5000.0]
+    df = spark.createDataFrame([(v, v, v, v) for v in values],
+                               "total_price double, latitude double, longitude double, floor_size double")
+    with pytest.raises(RuntimeError, match="fixed point"):
+        outliers.zscore_until_stable(df, max_passes=1)
