@@ -39,6 +39,7 @@ def test_distinct_addresses_within_five_percent(spark, sf_medium):
 
 
 def _gold_rows(spark, spec):
+    # Made-up gold rows: one neighborhood per key of ``spec`` with the given rents.
     rows = []
     for name, prices in spec.items():
         for i, p in enumerate(prices):

@@ -169,6 +169,7 @@ def test_nightly_refresh_stops_at_the_first_failed_stage(spark, tmp_store):
     from rentlake.plans.imports import nightly_refresh
 
     root = tmp_store
+    # Made-up older bronze rows and geocoder answers.
     older = spark.createDataFrame(
         [(dt.date(2024, 6, 30), 90 + i, 0, f"R$ {1000 + 37 * i}", f"R$ {1300 + 41 * i}",
           f"Rua {i}, Bairro {i % 2}, Cidade", f"{40 + i} m²", "2", "1") for i in range(30)],

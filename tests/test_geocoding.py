@@ -11,7 +11,7 @@ from rentlake.plans import geocoding
 
 
 def _listings(spark):
-    # A hot address holding most rows, a few others, one without answer.
+    # Made-up listings: a hot address holding most rows, a few others, one without answer.
     rows = [(1000 + i, 1200 + i, "Rua Quente, 1, Centro, Cidade", 40 + i % 30, 1 + i % 3, 1) for i in range(400)]
     rows += [(900, 1000, f"Rua {i}, Bairro {i % 3}, Cidade", 50, 2, 1) for i in range(20)]
     rows += [(800, 900, "Rua Sem Resposta, X, Cidade", 30, 1, 1), (700, 800, "", 30, 1, 1)]
@@ -19,6 +19,7 @@ def _listings(spark):
 
 
 def _gazetteer(spark):
+    # Made-up geocoder answers, including a second-ranked one and one without geometry.
     rows = [("Rua Quente, 1, Centro, Cidade", 1, -23.9, -46.9), ("Rua Quente, 1, Centro, Cidade", 0, -23.5, -46.6),
             ("Rua Quente, 1, Centro, Cidade", 0, -23.5, -46.6)]
     rows += [(f"Rua {i}, Bairro {i % 3}, Cidade", 0, -23.0 - i / 100, -46.0) for i in range(20)]

@@ -46,6 +46,7 @@ def test_outlier_filters_are_pushed_to_the_stored_input(spark, sf_medium):
 
 
 def test_lookup_join_broadcasts_small_tables_and_salts_otherwise(spark):
+    # Made-up listings and one geocoder answer.
     listings = spark.createDataFrame(
         [(1000 + i, 1200, "Rua Quente, 1, Centro, Cidade" if i % 3 else f"Rua {i}, B, C", 40, 1, 1)
          for i in range(300)], schemas.SILVER)

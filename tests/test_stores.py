@@ -17,6 +17,7 @@ def _bronze(spark, rows):
     return spark.createDataFrame(rows, schemas.BRONZE)
 
 
+# Listing rows below are made up for the tests.
 def _row(day, page, idx, price="R$ 1.000"):
     return (day, page, idx, price, "R$ 1.200", "Rua A, Centro, Cidade", "50 m²", "2", "1")
 

@@ -118,6 +118,7 @@ def test_silver_stream_drops_incomplete_rows(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     day = __import__("datetime").date(2024, 1, 1)
+    # Made-up bronze rows: two copies of one card and one card whose rent does not parse.
     rows = [(day, 1, 0, "R$ 1", "R$ 2", "Rua A, B", "50 m²", "2", "1"),
             (day, 1, 1, "R$ 1", "R$ 2", "Rua A, B", "50 m²", "2", "1"),
             (day, 1, 2, "Sob consulta", "R$ 2", "Rua A, B", "50 m²", "2", "1")]
