@@ -143,7 +143,7 @@ def rent_floor_regression(gold: DataFrame, min_rows: int = 3) -> DataFrame:
 def daily_listings(bronze: DataFrame) -> DataFrame:
     """Distinct complete parsed listings per snapshot day (scrape_date + six columns)."""
     parsed = clean.parse_listings(bronze, keep=("scrape_date",))
-    return clean.drop_incomplete(parsed.dropDuplicates())
+    return clean.distinct_complete(parsed, ["scrape_date", *schemas.SILVER_COLUMNS])
 
 
 def rent_trend_by_day(bronze: DataFrame) -> DataFrame:
