@@ -194,11 +194,18 @@ def listing_history(bronze: DataFrame) -> DataFrame:
 
 
 def flat_days(bronze: DataFrame) -> DataFrame:
-    """One row per (flat, day): the largest (``price``) and smallest rent shown that day."""
+    """One row per (flat, day): the largest (``price``) and smallest rent shown that day.
+
+    Rows without a rent or with an incomplete flat key do not count. Both
+    checks are aggregates (``max``/``min`` skip NULL rents; key completeness
+    is the same for the whole group), so the texts are parsed once per row.
+    """
     parsed = clean.parse_listings(bronze, keep=("scrape_date",)).drop("total_price")
-    rows = clean.drop_incomplete(parsed, ["price", "floor_size", "number_of_rooms", "number_of_bathrooms"])
-    return rows.groupBy(*FLAT_KEY, "scrape_date").agg(
-        F.max("price").alias("price"), F.min("price").alias("min_price"))
+    key_flags = [F.col(c).isNull() for c in FLAT_KEY[1:]]
+    per_day = parsed.groupBy(*FLAT_KEY, "scrape_date").agg(
+        F.max("price").alias("price"), F.min("price").alias("min_price"),
+        F.max(F.greatest(*key_flags)).alias("_incomplete"))
+    return per_day.where(~F.col("_incomplete") & F.col("price").isNotNull()).drop("_incomplete")
 
 
 def listing_churn(bronze: DataFrame) -> DataFrame:
