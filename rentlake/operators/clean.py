@@ -34,15 +34,17 @@ def drop_incomplete(df: DataFrame, columns: list[str] | None = None) -> DataFram
     return df.na.drop("any", subset=columns)
 
 
-def distinct_complete(parsed: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per distinct value of ``columns`` among rows with no NULL in them.
-
-    Equal to deduplicating and then dropping incomplete rows. The NULL check
-    is an aggregate over each group (all rows of a group hold the same
-    values), so the optimizer cannot push it below the projection that
-    parses the texts, where it would run every regular expression twice.
+def distinct_complete(parsed: DataFrame, columns: list[str],
+                      required: list[str] | None = None) -> DataFrame:
+    """One row per distinct value of ``columns`` among rows with no NULL in ``required``.
+
+    ``required`` defaults to all ``columns``. Equal to deduplicating and then
+    dropping incomplete rows. The NULL check is an aggregate over each group
+    (all rows of a group hold the same values), so the optimizer cannot push
+    it below the projection that parses the texts, where it would run every
+    regular expression twice.
     """
-    flags = [F.col(c).isNull() for c in columns]
+    flags = [F.col(c).isNull() for c in (required or columns)]
     incomplete = F.max(flags[0] if len(flags) == 1 else F.greatest(*flags))
     grouped = parsed.groupBy(*columns).agg(incomplete.alias("_incomplete"))
     return grouped.where(~F.col("_incomplete")).select(*columns)

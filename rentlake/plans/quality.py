@@ -36,8 +36,9 @@ def silver_quarantine(bronze: DataFrame, quarantine_path: str, silver_path: str)
     bronze row: a row not rejected contributes to silver.
     """
     rejected = layers.layer_overwrite(quarantined_rows(bronze), quarantine_path)
-    accepted = clean.parse_listings(bronze).na.drop("any", subset=schemas.NUMERIC_COLUMNS)
-    silver_rows = layers.layer_overwrite(clean.dedup_rows(accepted), silver_path)
+    accepted = clean.distinct_complete(clean.parse_listings(bronze), schemas.SILVER_COLUMNS,
+                                       required=schemas.NUMERIC_COLUMNS)
+    silver_rows = layers.layer_overwrite(accepted, silver_path)
     return rejected, silver_rows
 
 
