@@ -85,3 +85,22 @@ def test_sequential_cascade_differs_from_one_shot(spark, sf_medium):
         once = once.where(outliers.keep_predicate(c, m, 3.0))
     assert sequential <= enriched.count()
     assert once.count() != sequential or enriched.where(F.lit(True)).count() == sequential
+
+
+def test_quarantine_and_silver_account_for_every_row(spark, sf_medium, tmp_store):
+    from pyspark.sql import functions as F
+
+    from rentlake.sources.tables import TableFolder
+
+    bronze = TableFolder(spark, sf_medium).bronze_listings()
+    rejected, silver_rows = quality.silver_quarantine(bronze, f"{tmp_store}/rejected", f"{tmp_store}/silver")
+    stored = spark.read.parquet(f"{tmp_store}/silver")
+    assert silver_rows == stored.count()
+    assert sorted(map(tuple, stored.collect()), key=repr) == \
+        sorted(map(tuple, medallion.silver_of(spark, sf_medium).collect()), key=repr)
+    quarantined = spark.read.parquet(f"{tmp_store}/rejected")
+    assert quarantined.count() == rejected
+    accepted = bronze.join(quarantined.select("page_id", "card_index", "scrape_date").distinct(),
+                           ["page_id", "card_index", "scrape_date"], "left_anti")
+    assert accepted.count() + rejected == bronze.count()
+    assert quarantined.where(F.size("failed_fields") == 0).count() == 0
