@@ -8,4 +8,4 @@ Every stage is a ``DataFrame -> DataFrame`` operator or a small job built
 from them; storage paths, thresholds and the run date are arguments.
 """
 
-__all__ = ["schemas"]
+__version__ = "0.1.0"
