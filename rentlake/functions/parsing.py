@@ -54,6 +54,15 @@ def neighborhood_of(c: str | Column) -> Column:
     return F.get(F.split(_col(c), ",", -1), 1)
 
 
+def area_of(c: str | Column) -> Column:
+    """The area named just before the city: ``<street>[, <number>], <area>, <city>``.
+
+    Unlike the positional neighborhood, a house number never becomes the
+    area. Trimmed; NULL when the address has no comma.
+    """
+    return F.trim(F.try_element_at(F.split(_col(c), ",", -1), F.lit(-2)))
+
+
 def parsed_listing_columns() -> list[Column]:
     """The six silver columns computed from the six bronze texts."""
     return [

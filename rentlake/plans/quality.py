@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake import schemas
-from rentlake.functions.parsing import parsed_listing_columns
+from rentlake.functions.parsing import area_of, parsed_listing_columns
 from rentlake.operators import clean, enrich
 from rentlake.plans.medallion import COUNT_SQL_EXPR, DIGITS_SQL_EXPR, SILVER_CTES_SQL, silver_of
 from rentlake.runtime import run_folder
@@ -81,8 +81,7 @@ def gazetteer_quality(gazetteer: DataFrame, max_km: float = 20.0, accuracy: int
     """
     ranks = gazetteer.groupBy("address").agg(F.count_distinct("result_rank").alias("answers"))
     first = enrich.first_answers(gazetteer).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    area = F.trim(F.try_element_at(F.split("address", ",", -1), F.lit(-2)))
-    located = first.withColumn("area", area).where(F.col("area").isNotNull())
+    located = first.withColumn("area", area_of("address")).where(F.col("area").isNotNull())
     centres = located.groupBy("area").agg(
         F.percentile_approx("latitude", 0.5, accuracy).alias("centre_latitude"),
         F.percentile_approx("longitude", 0.5, accuracy).alias("centre_longitude"),

@@ -89,12 +89,19 @@ def test_rent_model_beats_neighborhood_means_on_holdout(spark, sf_medium):
 def test_underpriced_flags_match_brute_force(spark, sf_medium):
     gold = medallion.gold_of(spark, sf_medium)
     rows = gold.collect()
+    def area(address):
+        parts = address.split(",")
+        return parts[-2].strip(" ") if len(parts) >= 2 else None
+
     groups = {}
     for r in rows:
-        groups.setdefault((r.neighborhood, r.number_of_rooms), []).append(r.price / r.floor_size)
+        if area(r.address) is not None:
+            groups.setdefault((area(r.address), r.number_of_rooms), []).append(r.price / r.floor_size)
     expected = set()
     for r in rows:
-        values = sorted(groups[(r.neighborhood, r.number_of_rooms)])
+        if area(r.address) is None:
+            continue
+        values = sorted(groups[(area(r.address), r.number_of_rooms)])
         median = values[math.ceil(0.5 * len(values)) - 1]
         if len(values) - 1 >= 5 and r.price / r.floor_size < 0.6 * median:
             expected.add(tuple(r))
