@@ -26,6 +26,7 @@ GOLD_REPORTS = [
     "neighborhood_profile", "neighborhood_detail", "neighborhood_price_per_m2", "neighborhood_rank",
     "room_mix", "neighborhood_rent_quantiles", "rent_floor_regression", "underpriced_listings",
 ]
+GAZETTEER_REPORTS = ["gazetteer_quality"]
 BRONZE_REPORTS = [
     "rent_trend_by_day", "neighborhood_rent_trend", "listing_history", "listing_churn",
     "rent_change_events", "daily_distinct_addresses_approx", "bronze_quality_report", "address_variants",
@@ -66,16 +67,17 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--table", default="listings")
 
     report = sub.add_parser("report", help="write one report as Parquet")
-    report.add_argument("name", choices=GOLD_REPORTS + BRONZE_REPORTS)
+    report.add_argument("name", choices=GOLD_REPORTS + BRONZE_REPORTS + GAZETTEER_REPORTS)
     report.add_argument("--gold", help="gold layer, for gold reports")
     report.add_argument("--bronze", help="bronze store, for history reports")
+    report.add_argument("--gazetteer", help="cached geocoder answers, for the gazetteer report")
     report.add_argument("--out", required=True)
     return parser
 
 
 def run(args: argparse.Namespace, spark: SparkSession) -> str:
     """Run one command; returns a one-line summary."""
-    from rentlake.plans import extraction, imports, medallion, models, reports
+    from rentlake.plans import extraction, imports, medallion, models, quality, reports
     from rentlake.sources import bronze_store, layers
     from rentlake.sources.tables import read_gazetteer, read_result_pages
 
@@ -102,6 +104,10 @@ def run(args: argparse.Namespace, spark: SparkSession) -> str:
             raise SystemExit(f"{args.name} needs --gold")
         module = models if args.name == "underpriced_listings" else reports
         result = getattr(module, args.name)(layers.gold_scan(spark, args.gold))
+    elif args.name in GAZETTEER_REPORTS:
+        if not args.gazetteer:
+            raise SystemExit(f"{args.name} needs --gazetteer")
+        result = quality.gazetteer_quality(read_gazetteer(spark, args.gazetteer))
     else:
         if not args.bronze:
             raise SystemExit(f"{args.name} needs --bronze")
