@@ -48,11 +48,14 @@ def read_stream(spark: SparkSession, source: str, schema, base_path: str | None
 
 
 def _run(query: StreamingQuery, timeout_s: float | None) -> None:
+    """Wait for an available-now query; a timeout stops it and raises (a rerun resumes)."""
     finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
-    if finished is False:
-        query.stop()
     if query.exception() is not None:
         raise query.exception()
+    if finished is False:
+        query.stop()
+        raise TimeoutError(f"stream {query.name or query.id} stopped after {timeout_s} s; "
+                           "run again with the same checkpoint to continue")
 
 
 def silver_stream(bronze: DataFrame) -> DataFrame:
