@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentlake import schemas
+from rentlake.runtime import path_exists, remove_own_folder
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
@@ -71,21 +72,49 @@ def schema_contract(df: DataFrame, contract: T.StructType = schemas.SERVING) ->
     return conform(df, contract)
 
 
+def _managed_location_blocked(spark: SparkSession, database: str, table: str) -> bool:
+    """Whether the table's default folder exists without belonging to the registered table.
+
+    This happens when a catalog that does not outlive the session forgot a
+    table whose files are still in the warehouse; a managed table of that
+    name can then no longer be created there.
+    """
+    location = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{table}"
+    if not path_exists(spark, location):
+        return False
+    name = f"{database}.{table}"
+    return not (spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED")
+
+
 def table_publish(df: DataFrame, database: str, table: str,
                   contract: T.StructType = schemas.SERVING) -> DataFrame:
     """Create ``database`` if absent and replace ``database.table`` with ``df``.
 
     Names and types are checked before anything is written; NULLs are
     counted while the rows are written to a staging table, which replaces
-    the old table only if the counts are all zero.
+    the old table only if the counts are all zero. When the table's default
+    folder is held by files the catalog no longer knows, the rows go to a new
+    versioned folder registered under the table's name instead.
     """
     spark: SparkSession = df.sparkSession
     _check_columns(df, contract)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    staging = f"`{database}`.`{table}__staging_{uuid.uuid4().hex[:12]}`"
     target = f"`{database}`.`{table}`"
-    observation = Observation(f"null_counts_{uuid.uuid4().hex[:8]}")
+    tag = uuid.uuid4().hex[:12]
+    observation = Observation(f"null_counts_{tag}")
     rows = conform(df, contract).observe(observation, *_null_counts(contract))
+    if _managed_location_blocked(spark, database, table):
+        location = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{table}__v{tag}"
+        try:
+            rows.write.mode("overwrite").parquet(location)
+            _raise_on_nulls(observation.get, contract)
+        except BaseException:
+            remove_own_folder(spark, location)
+            raise
+        spark.sql(f"DROP TABLE IF EXISTS {target}")
+        spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{location}'")
+        return spark.table(target)
+    staging = f"`{database}`.`{table}__staging_{tag}`"
     try:
         rows.write.mode("overwrite").format("parquet").saveAsTable(staging)
         _raise_on_nulls(observation.get, contract)

@@ -109,3 +109,24 @@ def test_legacy_files_read_with_declared_schema(spark, tmp_store):
 
     rows = legacy_bronze_import(spark, folder, f"{tmp_store}/store").collect()
     assert [tuple(r) for r in rows] == [(dt.date(2024, 1, 5), "R$ 1", "R$ 2", "Rua A, B, C", "50 m²", "2", "1")]
+
+
+def test_publish_when_a_forgotten_table_holds_the_folder(spark):
+    """A catalog that did not outlive its session can leave a table's folder behind."""
+    import os
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS orphan_test")
+    location = spark.catalog.getDatabase("orphan_test").locationUri.rstrip("/") + "/listings"
+    local = location[len("file:"):] if location.startswith("file:") else location
+    os.makedirs(local, exist_ok=True)
+    with open(os.path.join(local, "part-00000-left-behind.parquet"), "wb") as out:
+        out.write(b"files of a table the catalog no longer knows")
+    first = serving.table_publish(_gold(spark, [GOLD_ROW]), "orphan_test", "listings")
+    assert [tuple(r) for r in first.collect()] == [GOLD_ROW]
+    two = [GOLD_ROW, (900,) + GOLD_ROW[1:]]
+    assert serving.table_publish(_gold(spark, two), "orphan_test", "listings").count() == 2
+    bad = [GOLD_ROW[:2] + (None,) + GOLD_ROW[3:]]
+    with pytest.raises(serving.SchemaContractError):
+        serving.table_publish(_gold(spark, bad), "orphan_test", "listings")
+    assert spark.table("orphan_test.listings").count() == 2
+    assert os.path.exists(os.path.join(local, "part-00000-left-behind.parquet"))
