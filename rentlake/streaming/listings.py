@@ -47,6 +47,24 @@ def read_stream(spark: SparkSession, source: str, schema, base_path: str | None
     return reader.parquet(source)
 
 
+def _start(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` sizes the state of a new checkpoint.
+
+    The stream copies the session's settings when it starts and records the
+    number of state partitions in its checkpoint at the first batch, so the
+    value only matters for a new checkpoint; restarts keep the recorded one.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def _run(query: StreamingQuery, timeout_s: float | None) -> None:
     """Wait for an available-now query; a timeout stops it and raises (a rerun resumes)."""
     finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
@@ -66,7 +84,8 @@ def silver_stream(bronze: DataFrame) -> DataFrame:
 
 def bronze_stream_to_silver(spark: SparkSession, source: str, store: str, checkpoint: str,
                             base_path: str | None = None, max_files_per_trigger: int | None = None,
-                            available_now: bool = True, timeout_s: float | None = None) -> StreamingQuery:
+                            available_now: bool = True, timeout_s: float | None = None,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Maintain silver at ``store`` from bronze files arriving under ``source``.
 
     With ``available_now`` the query processes everything present and stops;
@@ -79,7 +98,7 @@ def bronze_stream_to_silver(spark: SparkSession, source: str, store: str, checkp
         .option("path", store).option("checkpointLocation", checkpoint).outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
+    query = _start(spark, writer, state_partitions)
     if available_now:
         _run(query, timeout_s)
     return query
@@ -96,7 +115,8 @@ def neighborhood_profile_stream(spark: SparkSession, source: str, store: str, ch
                                 base_path: str | None = None,
                                 max_files_per_trigger: int | None = None,
                                 available_now: bool = True,
-                                timeout_s: float | None = None) -> StreamingQuery:
+                                timeout_s: float | None = None,
+                                state_partitions: int | None = None) -> StreamingQuery:
     """Per-neighborhood silver counts and mean rent and area, kept current as bronze arrives.
 
     The full result table is rewritten after every micro-batch (complete
@@ -115,7 +135,7 @@ def neighborhood_profile_stream(spark: SparkSession, source: str, store: str, ch
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
+    query = _start(spark, writer, state_partitions)
     if available_now:
         _run(query, timeout_s)
     return query
@@ -124,7 +144,8 @@ def neighborhood_profile_stream(spark: SparkSession, source: str, store: str, ch
 def pages_stream_to_bronze(spark: SparkSession, source: str, store: str, checkpoint: str,
                            base_path: str | None = None, max_files_per_trigger: int | None = None,
                            available_now: bool = True,
-                           timeout_s: float | None = None) -> StreamingQuery:
+                           timeout_s: float | None = None,
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Append the cards of arriving result pages to a date-partitioned bronze store.
 
     A page id seen before adds nothing (deduplication state keyed by page_id).
@@ -139,7 +160,7 @@ def pages_stream_to_bronze(spark: SparkSession, source: str, store: str, checkpo
         .option("path", store).option("checkpointLocation", checkpoint).outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
+    query = _start(spark, writer, state_partitions)
     if available_now:
         _run(query, timeout_s)
     return query
@@ -149,7 +170,8 @@ def daily_card_counts_stream(spark: SparkSession, source: str, store: str, check
                              base_path: str | None = None,
                              max_files_per_trigger: int | None = None,
                              late_after_days: int = 2, available_now: bool = True,
-                             timeout_s: float | None = None) -> StreamingQuery:
+                             timeout_s: float | None = None,
+                             state_partitions: int | None = None) -> StreamingQuery:
     """Fetches and cards per run date from a page stream, late fetches set aside.
 
     A fetch is late when fetched at or after midnight UTC ``late_after_days``
@@ -171,7 +193,7 @@ def daily_card_counts_stream(spark: SparkSession, source: str, store: str, check
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
+    query = _start(spark, writer, state_partitions)
     if available_now:
         _run(query, timeout_s)
     return query
@@ -210,21 +232,24 @@ def _run_folder_paths(spark: SparkSession, name: str) -> tuple[str, str]:
 def bronze_stream_to_silver_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     source, base = _table_source(folder, "bronze_listings")
     store, checkpoint = _run_folder_paths(spark, "silver-stream")
-    bronze_stream_to_silver(spark, source, store, checkpoint, base_path=base)
+    bronze_stream_to_silver(spark, source, store, checkpoint, base_path=base,
+                            state_partitions=spark.sparkContext.defaultParallelism)
     return spark.read.schema(schemas.SILVER).parquet(store)
 
 
 def neighborhood_profile_stream_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     source, base = _table_source(folder, "bronze_listings")
     store, checkpoint = _run_folder_paths(spark, "profile-stream")
-    neighborhood_profile_stream(spark, source, store, checkpoint, base_path=base)
+    neighborhood_profile_stream(spark, source, store, checkpoint, base_path=base,
+                                state_partitions=spark.sparkContext.defaultParallelism)
     return spark.read.parquet(store).select("neighborhood", "listings", "avg_price", "avg_floor_size")
 
 
 def pages_stream_to_bronze_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     source, base = _table_source(folder, "result_pages")
     store, checkpoint = _run_folder_paths(spark, "pages-stream")
-    pages_stream_to_bronze(spark, source, store, checkpoint, base_path=base)
+    pages_stream_to_bronze(spark, source, store, checkpoint, base_path=base,
+                           state_partitions=spark.sparkContext.defaultParallelism)
     return spark.read.schema(schemas.BRONZE).parquet(store).select(
         [f.name for f in schemas.BRONZE.fields])
 
@@ -232,5 +257,6 @@ def pages_stream_to_bronze_from_tables(spark: SparkSession, folder: str) -> Data
 def daily_card_counts_stream_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     source, base = _table_source(folder, "result_pages")
     store, checkpoint = _run_folder_paths(spark, "card-count-stream")
-    daily_card_counts_stream(spark, source, store, checkpoint, base_path=base)
+    daily_card_counts_stream(spark, source, store, checkpoint, base_path=base,
+                             state_partitions=spark.sparkContext.defaultParallelism)
     return spark.read.parquet(store).select("scrape_date", "fetches", "cards", "late_fetches")
