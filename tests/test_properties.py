@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, assume, given, settings
 from hypothesis import strategies as st
 
 from rentlake import schemas
@@ -88,3 +88,42 @@ def test_gold_same_under_ansi(spark, sf_small):
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert lenient == strict and len(strict) > 0
     assert all(len(r) == len(schemas.GOLD_COLUMNS) for r in strict)
+
+
+def _zscore_keep(values, threshold=3.0):
+    """Plain-Python z-score filter: indices kept; nothing when the deviation is undefined.
+
+    Cases with a z-score within 1e-9 of the bound are skipped: there the last
+    bit of rounding, which differs between summation orders, decides.
+    """
+    n = len(values)
+    if n < 2:
+        return []
+    mean = sum(values) / n
+    sd = (sum((v - mean) ** 2 for v in values) / (n - 1)) ** 0.5
+    if sd == 0:
+        return []
+    scores = [abs((v - mean) / sd) for v in values]
+    assume(all(abs(z - threshold) > 1e-9 for z in scores))
+    return [i for i, z in enumerate(scores) if z <= threshold]
+
+
+SMALL_ROWS = st.lists(
+    st.tuples(st.integers(-5, 5), st.integers(-5, 5)).map(lambda t: (float(t[0]), float(t[1] * 10))),
+    max_size=25,
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(SMALL_ROWS, st.sampled_from([1.0, 1.5, 3.0]))
+def test_cascade_matches_plain_python(spark, rows, threshold):
+    from rentlake.operators import outliers
+
+    df = spark.createDataFrame(rows, "a double, b double")
+    survivors = list(range(len(rows)))
+    for column in (0, 1):
+        kept = _zscore_keep([rows[i][column] for i in survivors], threshold)
+        survivors = [survivors[i] for i in kept]
+    expected = sorted(rows[i] for i in survivors)
+    got = sorted(map(tuple, outliers.zscore_cascade(df, ["a", "b"], threshold).kept.collect()))
+    assert got == expected
