@@ -1,0 +1 @@
+"""DataFrame operators: extraction, cleaning, enrichment and outlier removal."""

@@ -1,0 +1 @@
+"""Stage jobs and reports built from the operators."""

@@ -1,0 +1 @@
+"""Readers and writers: raw tables, the bronze store, stored layers and the serving table."""

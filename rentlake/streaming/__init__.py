@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving bronze rows and result pages."""
