@@ -94,3 +94,36 @@ def test_gazetteer_refresh_asks_only_missing_addresses_once(spark, tmp_store):
     assert calls.value == calls_before
     assert sorted(map(tuple, again.drop("requested_at").collect()), key=repr) == \
         sorted(map(tuple, after.drop("requested_at").collect()), key=repr)
+
+
+def test_hot_address_is_spread_over_several_join_tasks(spark):
+    """One address holding a third of the rows must not land in a single join task."""
+    from pyspark.sql import functions as F
+
+    # Small data would otherwise be broadcast or coalesced into one task at run time.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # Made-up listings: 3,000 rows, 1,000 of them at one building address.
+        rows = [(1000 + i, 1200, "Rua Quente, 1, Centro, Cidade" if i % 3 == 0 else f"Rua {i}, B, C",
+                 40 + i % 50, 1 + i % 3, 1) for i in range(3000)]
+        listings = spark.createDataFrame(rows, schemas.SILVER).repartition(8)
+        answers = spark.createDataFrame(
+            [("Rua Quente, 1, Centro, Cidade", -23.5, -46.6)] + [(f"Rua {i}, B, C", -23.0, -46.0) for i in range(3000)],
+            schemas.RESOLVED)
+        joined = enrich.geocode_lookup(listings, answers, broadcast_rows=0)
+        hot = joined.where(F.col("address") == "Rua Quente, 1, Centro, Cidade")
+        assert hot.count() == 1000 and joined.count() == 3000
+        tasks = hot.select(F.spark_partition_id().alias("p")).groupBy("p").count().collect()
+        assert len(tasks) > 1
+        assert max(r["count"] for r in tasks) < 1000
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
