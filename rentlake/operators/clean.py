@@ -24,6 +24,17 @@ def parse_listings(bronze: DataFrame, keep: list[str] | tuple[str, ...] = ()) ->
     return bronze.select(*keep, *parsed_listing_columns())
 
 
+def parse_listings_once(bronze: DataFrame) -> DataFrame:
+    """The six silver columns, each text parsed exactly once per row.
+
+    The columns come out of a one-row generator (``inline`` of a single
+    struct); a later filter on them, such as dropping incomplete rows, then
+    stays above the parsing instead of being pushed below it with every
+    regular expression copied into the filter.
+    """
+    return bronze.select(F.inline(F.array(F.struct(*parsed_listing_columns()))))
+
+
 def dedup_rows(parsed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per distinct value of ``columns`` (default: all), NULLs equal."""
     return parsed.dropDuplicates(columns) if columns else parsed.dropDuplicates()

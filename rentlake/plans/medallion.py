@@ -263,7 +263,8 @@ def neighborhood_from_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_incomplete_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.drop_incomplete(parsed_bronze(spark, folder))
+    bronze = TableFolder(spark, folder).bronze_listings()
+    return clean.drop_incomplete(clean.parse_listings_once(bronze))
 
 
 def dedup_rows_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,10 +20,12 @@ def quarantined_rows(bronze: DataFrame) -> DataFrame:
     Each keeps its nine original columns and gets ``failed_fields``, the
     names of the failing fields in schema order.
     """
-    parsed = bronze.select(
-        *[F.col(f.name) for f in schemas.BRONZE.fields],
-        *[c.alias(f"parsed_{name}") for c, name in zip(parsed_listing_columns(), schemas.SILVER_COLUMNS)],
-    )
+    # The parsed fields come out of a one-row generator so that the filter below
+    # stays above the parsing instead of copying every regular expression into it.
+    parsed_struct = F.struct(*[c.alias(f"parsed_{name}") for c, name in
+                               zip(parsed_listing_columns(), schemas.SILVER_COLUMNS)])
+    parsed = bronze.select(*[F.col(f.name) for f in schemas.BRONZE.fields],
+                           F.inline(F.array(parsed_struct)))
     with_failures = parsed.withColumn("failed_fields", clean.failed_fields("parsed_"))
     return with_failures.where(F.size("failed_fields") > 0).select(
         *[f.name for f in schemas.BRONZE.fields], "failed_fields")

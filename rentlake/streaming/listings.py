@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentlake import schemas
-from rentlake.functions.parsing import neighborhood_of, parsed_listing_columns
-from rentlake.operators import extract
+from rentlake.functions.parsing import neighborhood_of
+from rentlake.operators import clean, extract
 
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -77,8 +77,12 @@ def _run(query: StreamingQuery, timeout_s: float | None) -> None:
 
 
 def silver_stream(bronze: DataFrame) -> DataFrame:
-    """Parsed, complete bronze rows deduplicated across all micro-batches."""
-    parsed = bronze.select(parsed_listing_columns()).na.drop("any")
+    """Parsed, complete bronze rows deduplicated across all micro-batches.
+
+    Incomplete rows are dropped before the deduplication state sees them,
+    and each text is parsed once per row.
+    """
+    parsed = clean.parse_listings_once(bronze).na.drop("any")
     return parsed.dropDuplicates(schemas.SILVER_COLUMNS)
 
 
