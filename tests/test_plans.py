@@ -70,3 +70,19 @@ def test_cascade_statistics_are_global_aggregates(spark):
     df = spark.createDataFrame([(float(v),) for v in range(50)], "x double")
     plan = plan_of(outliers.zscore_filter(df, "x"), "simple")
     assert "Window" not in plan and "CartesianProduct" not in plan
+
+
+def test_texts_are_parsed_once_before_filters(spark, sf_medium):
+    from rentlake.plans import medallion
+    from rentlake.streaming import listings as streams
+
+    folder = TableFolder(spark, sf_medium)
+    bronze = read_bronze_table(spark, folder.path("bronze_listings"))
+    stream = streams.read_stream(spark, folder.path("bronze_listings").replace(".parquet", ".parque[t]"),
+                                 schemas.BRONZE, base_path=sf_medium)
+    for df in (clean.silver(bronze), streams.silver_stream(stream),
+               medallion.drop_incomplete_from_tables(spark, sf_medium)):
+        plan = plan_of(df, "simple")
+        filters = [line for line in plan.splitlines() if "Filter" in line]
+        assert all("regexp" not in line for line in filters), filters
+        assert plan.count("regexp_replace(price") == 1, plan
