@@ -86,3 +86,17 @@ def test_texts_are_parsed_once_before_filters(spark, sf_medium):
         filters = [line for line in plan.splitlines() if "Filter" in line]
         assert all("regexp" not in line for line in filters), filters
         assert plan.count("regexp_replace(price") == 1, plan
+
+
+def test_date_filters_prune_bronze_store_folders(spark, sf_small, tmp_store):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from rentlake.sources import bronze_store
+
+    store = f"{tmp_store}/bronze"
+    bronze_store.bronze_write(read_bronze_table(spark, TableFolder(spark, sf_small).path("bronze_listings")), store)
+    day = bronze_store.bronze_scan(spark, store).where(F.col("scrape_date") == F.lit(dt.date(2024, 3, 1)))
+    partition_filters = [line for line in plan_of(day).splitlines() if "PartitionFilters" in line]
+    assert partition_filters and "2024-03-01" in partition_filters[0]
