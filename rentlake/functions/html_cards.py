@@ -13,16 +13,15 @@ The parser follows the lenient rules of a browser-less HTML tree builder:
 * text inside ``<script>``, ``<style>`` and comments is not markup and not text;
 * entities are decoded (``&nbsp;`` is U+00A0, ``&sup2;`` is ``²``).
 
-A card is any element whose class attribute, split at white space, holds the
-card class token. Cards are numbered in the order of their start tags; a card
-nested in another card is a card too, and its elements also count as
-descendants of the outer card. Each field is the text of the *first* matching
+A card is any element whose class attribute, split at (Unicode) white space,
+holds the card class token. Cards are numbered in the order of their start
+tags; a card nested in another card is a card too, and its elements also
+count as descendants of the outer card. Each field is the text of the *first* matching
 descendant in document order.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -35,8 +34,6 @@ VOID_ELEMENTS = frozenset(
 # Elements whose content is raw text, not markup.
 RAW_TEXT_ELEMENTS = frozenset(["script", "style"])
 
-_HTML_SPACE = re.compile(r"[ \t\n\r\f]+")
-
 
 @dataclass(frozen=True)
 class CardSelectors:
@@ -129,7 +126,7 @@ class _CardParser(HTMLParser):
         attr = {}
         for name, value in attrs:
             attr[name] = value if value is not None else ""
-        classes = _HTML_SPACE.split(attr.get("class", "").strip()) if "class" in attr else ()
+        classes = attr["class"].split() if "class" in attr else ()
         is_card = self.sel.card_class in classes
         if tag in VOID_ELEMENTS:
             if is_card:

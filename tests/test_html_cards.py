@@ -132,3 +132,9 @@ def test_generated_cards_round_trip(cards, between):
     ]
     assert parse_cards(page) == expected
     assert count_cards(page) == len(cards)
+
+
+def test_class_tokens_split_at_any_white_space():
+    page = '<div class="l-card\xa0l-card__content\n x"><p itemprop="numberOfRooms">2</p></div>'
+    assert parse_cards(page) == [("", "", "", "", "2", "")]
+    assert parse_cards('<div class="l-card__contentx l-card">x</div>') == []
