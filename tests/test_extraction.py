@@ -194,3 +194,19 @@ def test_nightly_refresh_stops_at_the_first_failed_stage(spark, tmp_store):
     again = nightly_refresh(pages, gazetteer, MON, f"{root}/bronze", f"{root}/silver", f"{root}/gold",
                             database="nightly_test", table="listings")
     assert sorted(map(tuple, again.collect())) == first
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_fetch_reports_account_for_every_fetch_and_card(spark, data_dir, folder_name):
+    import os
+
+    folder = os.path.join(data_dir, folder_name)
+    report = extraction.page_fetch_report_from_tables(spark, folder)
+    outcomes = F.col("ok") + F.col("no_cards") + F.col("blocked") + F.col("error") + F.col("timeout")
+    assert report.where(outcomes != F.col("fetches")).count() == 0
+    totals = report.agg(F.sum("fetches").alias("fetches"), F.sum("cards").alias("cards")).first()
+    assert totals.fetches == spark.read.parquet(os.path.join(folder, "result_pages.parquet")).count()
+    assert totals.cards == extraction.card_explode_from_tables(spark, folder).count()
+    coverage = extraction.page_window_coverage_from_tables(spark, folder)
+    assert coverage.where(F.col("pages_ok") + F.size("missing_pages") != 10).count() == 0
+    assert coverage.count() == report.count()
