@@ -21,6 +21,7 @@ from rentlake.plans.medallion import (
     PARSED_BRONZE_SQL,
     gold_of,
 )
+from rentlake.runtime import materialize, run_folder
 from rentlake.sources.tables import TableFolder
 
 # -- reports on gold -----------------------------------------------------------------
@@ -212,9 +213,11 @@ def listing_churn(bronze: DataFrame) -> DataFrame:
     """Per snapshot day: flats seen, flats seen for the first time, flats seen for the last time.
 
     last_seen_flats is NULL on the latest day, whose successors are unknown.
-    Flats are those of ``listing_history``.
+    Flats are those of ``listing_history``. The per-(flat, day) table is stored
+    once in the shared folder, so finding the latest day and building the
+    report do not both scan the bronze history.
     """
-    days = flat_days(bronze)
+    days = materialize(flat_days(bronze), run_folder(bronze.sparkSession, "flat-days"))
     spans = days.groupBy(*FLAT_KEY).agg(F.min("scrape_date").alias("first_seen"),
                                         F.max("scrape_date").alias("last_seen"))
     seen = days.groupBy("scrape_date").agg(F.count(F.lit(1)).alias("flats"))
