@@ -72,19 +72,16 @@ def test_gold_counts_are_a_subset_of_silver(spark, sf_medium):
 
 
 def test_sequential_cascade_differs_from_one_shot(spark, sf_medium):
-    """Statistics taken once from E keep more rows than the sequential cascade here."""
-    from pyspark.sql import functions as F
-
+    """Statistics recomputed on survivors remove more here than statistics taken once."""
     from rentlake.operators import outliers
 
     enriched = medallion.enriched_of(spark, sf_medium)
-    sequential = outliers.zscore_cascade(enriched).kept.count()
+    sequential = outliers.zscore_cascade(enriched).kept
     once = enriched
     for c in ["total_price", "latitude", "longitude", "floor_size"]:
-        m = outliers.column_moments(enriched, c)
-        once = once.where(outliers.keep_predicate(c, m, 3.0))
-    assert sequential <= enriched.count()
-    assert once.count() != sequential or enriched.where(F.lit(True)).count() == sequential
+        once = once.where(outliers.keep_predicate(c, outliers.column_moments(enriched, c), 3.0))
+    assert sequential.count() < once.count() < enriched.count()
+    assert sequential.subtract(enriched).count() == 0
 
 
 def test_quarantine_and_silver_account_for_every_row(spark, sf_medium, tmp_store):
