@@ -27,12 +27,12 @@ def test_undefined_deviation_removes_everything(spark):
 
 
 def test_bound_is_inclusive(spark):
-    # Values -1 and 1 repeated: mean 0, sample sd slightly above 1; z of 3 is exactly on the bound.
+    # Values 0, 3 and -3: mean 0 and sample deviation exactly 3, so the outer z-scores are exactly 1.
     df = _values(spark, [0.0, 3.0, -3.0])
     m = outliers.column_moments(df, "x")
-    assert m.n == 3 and m.mean == 0.0
-    kept = df.where(outliers.keep_predicate("x", m, 3.0 / m.stddev * 3.0 / 3.0))
-    assert kept.count() == 3
+    assert (m.n, m.mean, m.stddev) == (3, 0.0, 3.0)
+    assert df.where(outliers.keep_predicate("x", m, 1.0)).count() == 3
+    assert [r.x for r in df.where(outliers.keep_predicate("x", m, 0.999)).collect()] == [0.0]
 
 
 def test_cascade_order_matters(spark):
