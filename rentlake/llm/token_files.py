@@ -10,12 +10,13 @@ lookup of documents skips most stripes and row groups.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,48 +29,68 @@ END_OF_TEXT = 2
 ROWS_PER_INDEX = 1000
 STRIPE_BYTES = 16 << 20
 #: Distinct words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 TOKEN_SCHEMA = "doc_id long, part int, part_start long, tokens array<int>"
 
 
-def token_ids(texts: pa.Array, encode, end: int) -> pa.ListArray:
-    """Ids of each text, and ``end``. ``encode`` gives a list of ids for each of some words.
-
-    Holds for tokenizers that drop white space, whose ids of a text are those of
-    its words put together. Each distinct word is encoded once.
-    """
-    words = words_of(texts)
-    ids = pa.array([*encode(words.distinct.to_pylist()), [end]], pa.list_(pa.int32()))
-    number = np.insert(words.number, words.starts[1:], len(ids) - 1)
-    tokens = ids.take(pa.array(number))
-    last = words.starts + np.arange(len(words.starts))
-    return pa.ListArray.from_arrays(pa.array(tokens.offsets.to_numpy()[last] - tokens.offsets[0].as_py(), pa.int32()),
-                                    tokens.flatten())
-
-
-def remembering_encoder(tokenizer_json: str):
-    """An encoder of word lists with the tokenizer of a JSON text, kept by the worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use the cores
-    from tokenizers import Tokenizer
-
-    cache = worker_cache("word ids")
-    if cache.get("of") != hash(tokenizer_json):
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        cache.update({"of": hash(tokenizer_json), "tokenizer": tokenizer, "known": {}})
-    tokenizer, known = cache["tokenizer"], cache["known"]
-
-    def encode(words: list[str]) -> list[np.ndarray]:
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = [w for w in words if w not in known]
-        for a in range(0, len(new), 10_000):
-            part = new[a : a + 10_000]
-            known.update(zip(part, (np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(part, add_special_tokens=False))))
-        return [known[w] for w in words]
-
-    return encode
+class WordEncoder:
+    """Ids of words, remembered by number; number 0 stands for the end of a text."""
+
+    #: Latin letters that stay one character in lower case, and marks that may follow them.
+    PLAIN = re.compile("([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([.,!?;:]*)")
+
+    def __init__(self, tokenizer_json: str, end: int):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use the cores
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.end = Tokenizer.from_str(tokenizer_json), end
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.spelling = {letter: self.tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0]
+                         for letter in map(chr, range(0xDF, 0x100)) if letter.isalpha()}
+        self.spelling = str.maketrans(self.spelling)
+        self.marks: dict[str, list[int]] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.number, self.ids, self.ends = {}, array("i", [self.end]), array("i", [0, 1])
+
+    def encode(self, word: str) -> list[int]:
+        """A plain word is one piece for the tokenizer's model; the rest takes its whole way."""
+        plain = self.PLAIN.fullmatch(word)
+        if not plain:
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        letters, marks = plain.groups()
+        ids = [t.id for t in self.tokenizer.model.tokenize(letters.lower().translate(self.spelling))]
+        if marks:
+            if marks not in self.marks:
+                self.marks[marks] = self.tokenizer.encode(marks, add_special_tokens=False).ids
+            ids += self.marks[marks]
+        return ids
+
+    def numbers(self, words: list[str]) -> np.ndarray:
+        if len(self.number) > REMEMBERED_WORDS:
+            self.forget()
+        number, ids, ends = self.number, self.ids, self.ends
+        for word in words:
+            if word not in number:
+                ids.extend(self.encode(word))
+                number[word] = len(ends) - 1
+                ends.append(len(ids))
+        return np.fromiter(map(number.__getitem__, words), np.int32, len(words))
+
+    def token_ids(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of each text and the end id.
+
+        Holds for tokenizers that drop white space, whose ids of a text are those
+        of its words put together. Each distinct word is encoded once.
+        """
+        words = words_of(texts)
+        numbers = np.append(self.numbers(words.distinct.to_pylist()), np.int32(0))
+        known = pa.ListArray.from_arrays(pa.array(np.array(self.ends)), pa.array(np.array(self.ids)))
+        tokens = known.take(pa.array(numbers[np.insert(words.number, words.starts[1:], -1)]))
+        last = words.starts + np.arange(len(words.starts))
+        return pa.ListArray.from_arrays(pa.array(tokens.offsets.to_numpy()[last]), tokens.values)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end: int = END_OF_TEXT) -> None:
@@ -84,9 +105,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end: int
         tokenizer = spark.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, start = remembering_encoder(tokenizer.value), TaskContext.get().partitionId(), 0
+        cache, key = worker_cache("word encoder"), (hash(tokenizer.value), end)
+        if key not in cache:
+            cache.clear()
+            cache[key] = WordEncoder(tokenizer.value, end)
+        part, start = TaskContext.get().partitionId(), 0
         for batch in text_slices(batches):
-            tokens = token_ids(batch.column("text"), encode, end)
+            tokens = cache[key].token_ids(batch.column("text"))
             offsets = tokens.offsets.to_numpy().astype(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.full(len(batch), part, np.int32)),

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from rentlake.llm.token_files import read_token_files, token_index, write_token_files
+from rentlake.llm.token_files import WordEncoder, read_token_files, token_index, write_token_files
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 pytestmark = pytest.mark.skipif(not os.path.exists(FILE), reason="TOKENIZER_DIR names no tokenizers")
@@ -32,6 +34,16 @@ def test_round_trip(spark, documents, tmp_path):
     assert sorted(map(tuple, token_index(spark, str(tmp_path / "t")).collect()), key=str) == sorted(expected, key=str)
 
 
+def test_words_of_many_kinds():
+    rng = random.Random(2)
+    letters = "abcXYZ\u00c0\u00df\u00e9\u00d7\u00f7\u00ff\u0130\u0178.,!?;:'-1\u0301"
+    texts = [" ".join("".join(rng.choice(letters) for _ in range(rng.randrange(1, 9))) for _ in range(20)) for _ in range(500)]
+    library = Tokenizer.from_file(FILE)
+    with open(FILE, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read(), 2)
+    assert encoder.token_ids(pa.array(texts)).to_pylist() == [[*library.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+
+
 def test_empty_table(spark, documents, tmp_path):
     write_token_files(documents([]), str(tmp_path / "t"), FILE)
     assert token_index(spark, str(tmp_path / "t")).count() == 0
