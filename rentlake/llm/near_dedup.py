@@ -39,6 +39,7 @@ BIN_BITS = 9
 BINS = 1 << BIN_BITS
 BAND_ROWS = 8
 BANDS = BINS // BAND_ROWS
+SKETCH_BITS = 10
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -128,8 +129,8 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 def sketch(hashes: np.ndarray) -> np.ndarray:
     """One byte for each bin: 0 if no shingle falls into it, else from its smallest hash."""
-    row = np.zeros(BINS, dtype=np.uint8)
-    bins = (hashes >> np.uint64(64 - BIN_BITS)).astype(np.int64)
+    row = np.zeros(1 << SKETCH_BITS, dtype=np.uint8)
+    bins = (hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
     first = np.flatnonzero(np.diff(bins, prepend=-1))
     row[bins[first]] = 1 + hashes[first] % np.uint64(255)
     return row
@@ -165,15 +166,20 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 def likely_pairs(one: np.ndarray, other: np.ndarray, least: float) -> np.ndarray:
     """For two blocks of sketches, which pairs may have a similarity of ``least``.
 
-    Over the bins that either set fills, equal bytes estimate the similarity;
-    six standard deviations are left for the error.
+    Over the bins that either set fills, equal bytes estimate the similarity. The
+    bins are a sample of the joint set, and nearly all of it for short texts; five
+    standard deviations are left for the error.
     """
     same = np.empty((len(one), len(other)), dtype=np.int32)
     for i, row in enumerate(one):
-        same[i] = np.count_nonzero((other == row) & (row > 0), axis=1)
+        filled = np.flatnonzero(row)
+        same[i] = np.count_nonzero(other[:, filled] == row[filled], axis=1)
     filled_one, filled_other = (one > 0).astype(np.float32), (other > 0).astype(np.float32)
     either = filled_one.sum(1)[:, None] + filled_other.sum(1)[None] - filled_one @ filled_other.T
-    return same >= either * least - 6 * np.sqrt(either * least * (1 - least))
+    bins = one.shape[1]
+    joint = -bins * np.log1p(-np.minimum(either, bins - 0.5) / bins)  # shingles that fill so many bins
+    unseen = 1 - either / np.maximum(joint, either + 1)
+    return same >= either * least - 5 * np.sqrt(either * least * (1 - least) * unseen) - 1
 
 
 def pairs_left_apart(members: DataFrame, similarity: float) -> DataFrame:
@@ -189,10 +195,10 @@ def pairs_left_apart(members: DataFrame, similarity: float) -> DataFrame:
         rest = rows[rows["component"] != largest]
         for a in range(0, len(rest), block):
             one = rest.iloc[a : a + block]
-            left = np.frombuffer(b"".join(one["sketch"]), np.uint8).reshape(-1, BINS)
+            left = np.frombuffer(b"".join(one["sketch"]), np.uint8).reshape(len(one), -1)
             for b in range(0, len(rows), block):
                 other = rows.iloc[b : b + block]
-                right = np.frombuffer(b"".join(other["sketch"]), np.uint8).reshape(-1, BINS)
+                right = np.frombuffer(b"".join(other["sketch"]), np.uint8).reshape(len(other), -1)
                 apart = one["component"].to_numpy()[:, None] != other["component"].to_numpy()[None]
                 i, j = np.nonzero(likely_pairs(left, right, similarity) & apart)
                 x, y = one["id"].to_numpy()[i], other["id"].to_numpy()[j]
