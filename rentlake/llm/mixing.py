@@ -21,7 +21,7 @@ from rentlake.runtime import materialize, run_folder
 from rentlake.sources.tables import table_path
 
 #: Shares of the tokens of a multilingual corpus with a bit less English than was collected.
-TARGETS = {"en": 0.50, "de": 0.18, "fr": 0.18, "es": 0.14}
+TARGETS = {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}
 #: Documents of known domain to learn from, at most, and words to tell domains apart.
 TRAINING_DOCS, TELLING_WORDS = 4_000, 2_000
 STEPS, CLOSE_ENOUGH = 60, 0.001
