@@ -15,7 +15,7 @@ NON_DIGITS = "[^0-9]"
 
 # A count is an optionally signed integer with an optional fraction, padded by
 # ASCII white space; group 1 is the integer part that is kept.
-COUNT_PATTERN = r"^[ \t\n\x0B\f\r]*([+-]?[0-9]+)(\.[0-9]*)?[ \t\n\x0B\f\r]*$"
+COUNT_PATTERN = r"^[ \t\n\x0B\f\r]*([+-]?[0-9]+)(\.[0-9]*)?[ \t\n\x0B\f\r]*\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -35,10 +35,19 @@ class Moments:
         return self.stddev is not None and self.stddev != 0.0 and self.mean is not None
 
 
+def spread_of(column: str) -> Column:
+    """Sample standard deviation, exactly 0 for a constant column.
+
+    Merged partial results can leave a constant column a deviation of about 1e-15.
+    """
+    constant = (F.min(column) == F.max(column)) & (F.count(column) > 1)
+    return F.when(constant, F.lit(0.0)).otherwise(F.stddev_samp(column))
+
+
 def column_moments(df: DataFrame, column: str) -> Moments:
     """Count, mean and sample standard deviation of one column (one small action)."""
     row = df.agg(
-        F.count(column).alias("n"), F.avg(column).alias("mean"), F.stddev_samp(column).alias("sd")
+        F.count(column).alias("n"), F.avg(column).alias("mean"), spread_of(column).alias("sd")
     ).first()
     return Moments(column, int(row["n"]), row["mean"], row["sd"])
 
@@ -48,7 +57,7 @@ def moments_table(df: DataFrame, columns: list[str]) -> DataFrame:
     aggs = []
     for c in columns:
         aggs += [F.count(c).alias(f"{c}__n"), F.avg(c).alias(f"{c}__mean"),
-                 F.stddev_samp(c).alias(f"{c}__sd")]
+                 spread_of(c).alias(f"{c}__sd")]
     wide = df.agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__n").alias("n"),
@@ -129,12 +138,12 @@ def removal_audit(df: DataFrame, cascade: Cascade, threshold: float = 3.0) -> Da
 
 
 def zscore_until_stable(df: DataFrame, columns: list[str] | None = None,
-                        threshold: float = 3.0, max_passes: int = 1000) -> tuple[DataFrame, int]:
+                        threshold: float = 3.0) -> tuple[DataFrame, int]:
     """Repeat the cascade until a pass removes no row or no row is left.
 
     Returns the surviving rows and the number of passes run, counting the
-    last one, which removed nothing; raises ``RuntimeError`` rather than
-    return rows that are still changing after ``max_passes`` passes.
+    last one, which removed nothing. Every other pass removes a row, so the
+    passes end by themselves.
 
     The passes iterate over a cached projection of the filtered columns
     only, re-cached after every pass so each aggregate plans over a short
@@ -148,7 +157,7 @@ def zscore_until_stable(df: DataFrame, columns: list[str] | None = None,
     try:
         leading = column_moments(current, columns[0])
         before = leading.n
-        while before and passes < max_passes:
+        while before:
             passes += 1
             cascade = zscore_cascade(current, columns, threshold, first=leading)
             survivors = cascade.kept.persist(StorageLevel.MEMORY_AND_DISK)
@@ -160,9 +169,6 @@ def zscore_until_stable(df: DataFrame, columns: list[str] | None = None,
             if leading.n == before or leading.n == 0:
                 break
             before = leading.n
-        else:
-            if before:
-                raise RuntimeError(f"no fixed point after {max_passes} passes of the outlier cascade")
     finally:
         current.unpersist()
     kept = df

@@ -18,7 +18,7 @@ from rentlake import schemas
 from rentlake.runtime import list_files, path_exists
 
 # File names of the old per-day bronze exports: the date is only in the name.
-LEGACY_FILE_PATTERN = r"scraped_rent_sp_(\d{4}-\d{2}-\d{2})\.parquet$"
+LEGACY_FILE_PATTERN = r"^scraped_rent_sp_(\d{4}-\d{2}-\d{2})\.parquet$"
 
 
 def bronze_write(batch: DataFrame, store: str) -> None:

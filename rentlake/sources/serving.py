@@ -32,8 +32,6 @@ def _check_columns(df: DataFrame, contract: T.StructType) -> None:
         found = present[field.name]
         if isinstance(field.dataType, T.LongType):
             ok = isinstance(found, _INTEGRAL)
-        elif isinstance(field.dataType, T.DoubleType):
-            ok = isinstance(found, (T.DoubleType, T.FloatType))
         else:
             ok = isinstance(found, type(field.dataType))
         if not ok:
@@ -86,6 +84,25 @@ def _managed_location_blocked(spark: SparkSession, database: str, table: str) ->
     return not (spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED")
 
 
+def _swap_in(spark: SparkSession, database: str, table: str, tag: str, put_new: str) -> None:
+    """Run ``put_new``, which creates the table, while the old one waits under another name.
+
+    The old table comes back if that fails, and is dropped only afterwards.
+    """
+    target, backup = f"`{database}`.`{table}`", f"`{database}`.`{table}__before_{tag}`"
+    existed = spark.catalog.tableExists(f"{database}.{table}")
+    if existed:
+        spark.sql(f"ALTER TABLE {target} RENAME TO {backup}")
+    try:
+        spark.sql(put_new)
+    except BaseException:
+        if existed:
+            spark.sql(f"ALTER TABLE {backup} RENAME TO {target}")
+        raise
+    if existed:
+        spark.sql(f"DROP TABLE {backup}")
+
+
 def table_publish(df: DataFrame, database: str, table: str,
                   contract: T.StructType = schemas.SERVING) -> DataFrame:
     """Create ``database`` if absent and replace ``database.table`` with ``df``.
@@ -111,8 +128,7 @@ def table_publish(df: DataFrame, database: str, table: str,
         except BaseException:
             remove_own_folder(spark, location)
             raise
-        spark.sql(f"DROP TABLE IF EXISTS {target}")
-        spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{location}'")
+        _swap_in(spark, database, table, tag, f"CREATE TABLE {target} USING parquet LOCATION '{location}'")
         return spark.table(target)
     staging = f"`{database}`.`{table}__staging_{tag}`"
     try:
@@ -121,6 +137,5 @@ def table_publish(df: DataFrame, database: str, table: str,
     except BaseException:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise
-    spark.sql(f"DROP TABLE IF EXISTS {target}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
+    _swap_in(spark, database, table, tag, f"ALTER TABLE {staging} RENAME TO {target}")
     return spark.table(target)

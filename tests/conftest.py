@@ -5,12 +5,9 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from ``TEST_DATA_DIR``.
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -65,43 +62,3 @@ def spark():
 @pytest.fixture
 def tmp_store(tmp_path) -> str:
     return str(tmp_path)
-
-
-def duck(folder: str, sql: str):
-    """Run reference SQL in DuckDB over the folder's tables, registered as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in ("result_pages", "bronze_listings", "gazetteer"):
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
-
-
-def _norm(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, 6)
-    if isinstance(value, dt.datetime) and value.tzinfo is not None:
-        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
-    return value
-
-
-def rows_of(df):
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-
-
-def assert_same_rows(spark_df, folder: str, sql: str):
-    """The Spark result equals the DuckDB result as a multiset of rows."""
-    cols, expected = duck(folder, sql)
-    assert spark_df.columns == cols, (spark_df.columns, cols)
-    got = rows_of(spark_df)
-    want = sorted((tuple(_norm(v) for v in r) for r in expected), key=repr)
-    assert len(got) == len(want), (len(got), len(want))
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
-    assert not mismatches, mismatches[:5]

@@ -82,7 +82,7 @@ def test_rent_model_beats_neighborhood_means_on_holdout(spark, sf_medium):
         F.avg(F.abs(F.coalesce("nb_mean", F.lit(overall)) - F.col("price"))).alias("baseline"),
     ).first()
     assert errors.model <= 0.8 * errors.baseline, errors
-    again = models.rent_estimate_model(gold, seed=11)
+    again = models.rent_estimate_model(gold.repartition(5), seed=11)  # another layout of the same rows
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, scored.collect()), key=repr)
 
 

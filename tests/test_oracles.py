@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_same_rows
+from reference_sql import assert_same_rows
 
 from rentlake.plans import extraction, medallion, quality, reports
 from rentlake.streaming import listings as streams

@@ -72,11 +72,14 @@ def test_moments_table_matches_single_column_moments(spark):
         assert abs(table[c].stddev - m.stddev) < 1e-12
 
 
-def test_until_stable_refuses_an_unfinished_result(spark):
-    import pytest
-
-    values = [float(v) for v in range(30)] + [500.0, 900.0, 5000.0]
-    df = spark.createDataFrame([(v, v, v, v) for v in values],
-                               "total_price double, latitude double, longitude double, floor_size double")
-    with pytest.raises(RuntimeError, match="fixed point"):
-        outliers.zscore_until_stable(df, max_passes=1)
+def test_constant_columns_leave_no_row(spark):
+    import random
+
+    rng = random.Random(11)
+    for _ in range(12):
+        value, rows = round(rng.uniform(-50, 50), 7), rng.randrange(2, 90)
+        df = spark.createDataFrame([(value,)] * rows, "a double").repartition(rng.randrange(1, 8))
+        assert outliers.column_moments(df, "a").stddev == 0.0
+        cascade = outliers.zscore_cascade(df, ["a"])
+        assert cascade.kept.count() == 0
+        assert {r.z_score for r in outliers.removal_audit(df, cascade).collect()} == {None}

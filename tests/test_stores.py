@@ -76,6 +76,8 @@ def test_schema_contract_widens_and_checks(spark):
         serving.schema_contract(_gold(spark, [GOLD_ROW]).drop("neighborhood"))
     with pytest.raises(serving.SchemaContractError, match="price"):
         serving.schema_contract(_gold(spark, [GOLD_ROW]).withColumn("price", F.lit("x")))
+    with pytest.raises(serving.SchemaContractError, match="latitude"):
+        serving.schema_contract(_gold(spark, [GOLD_ROW]).withColumn("latitude", F.col("latitude").cast("float")))
 
 
 def test_table_publish_replaces_and_keeps_old_table_on_failure(spark):
@@ -92,6 +94,14 @@ def test_table_publish_replaces_and_keeps_old_table_on_failure(spark):
     assert tables == ["listings"]
 
 
+def test_table_publish_restores_the_old_table_if_the_swap_fails(spark):
+    serving.table_publish(_gold(spark, [GOLD_ROW]), "swap_test", "listings")
+    with pytest.raises(Exception, match="missing_table"):
+        serving._swap_in(spark, "swap_test", "listings", "x", "ALTER TABLE swap_test.missing_table RENAME TO swap_test.listings")
+    assert [tuple(r) for r in spark.table("swap_test.listings").collect()] == [GOLD_ROW]
+    assert [t.name for t in spark.catalog.listTables("swap_test")] == ["listings"]
+
+
 def test_legacy_files_read_with_declared_schema(spark, tmp_store):
     import os
 
@@ -105,6 +115,7 @@ def test_legacy_files_read_with_declared_schema(spark, tmp_store):
     pd.DataFrame({c: pd.Series([], dtype="float64") for c in schemas.CARD_TEXT_COLUMNS}) \
         .to_parquet(f"{folder}/scraped_rent_sp_2024-01-06.parquet")
     texts.toPandas().to_parquet(f"{folder}/other.parquet")
+    texts.toPandas().to_parquet(f"{folder}/old_scraped_rent_sp_2024-01-05.parquet")
     from rentlake.plans.imports import legacy_bronze_import
 
     rows = legacy_bronze_import(spark, folder, f"{tmp_store}/store").collect()
