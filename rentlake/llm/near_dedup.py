@@ -137,20 +137,22 @@ def sketch(hashes: np.ndarray) -> np.ndarray:
 
 
 def full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """doc_id, the whole shingle set and its sketch."""
+    """doc_id, the whole shingle set, its sketch and, as bytes, the names of its buckets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = shingle_sets(batch.column("text"), shingle_words)
             offsets = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
+            names = iter(buckets_of([s for s in sets if len(s)]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"),
                  pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64)),
-                 pa.array([sketch(s).tobytes() for s in sets], pa.binary())],
-                names=["doc_id", "shingles", "sketch"])
+                 pa.array([sketch(s).tobytes() for s in sets], pa.binary()),
+                 pa.array([next(names).tobytes() if len(s) else None for s in sets], pa.binary())],
+                names=["doc_id", "shingles", "sketch", "names"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, shingles array<long>, sketch binary")
+        run, "doc_id long, shingles array<long>, sketch binary, names binary")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -185,13 +187,14 @@ def likely_pairs(one: np.ndarray, other: np.ndarray, least: float) -> np.ndarray
 def pairs_left_apart(members: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``a, b`` of one bucket in different components that may still be linked.
 
-    ``members``: bucket, id, component, sketch. Each bucket is compared in blocks
-    inside its task, so pairs without a chance are never rows of a table.
+    ``members``: bucket, id, component, sketch, names. Each bucket is compared in
+    blocks inside its task, so pairs without a chance are never rows of a table, and
+    others only once: in the first of the buckets that they share.
     """
-    block = 4096
+    block = 2048
 
     def of_bucket(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        largest = rows["component"].mode().iloc[0]
+        largest, bucket = rows["component"].mode().iloc[0], rows["bucket"].iloc[0]
         rest = rows[rows["component"] != largest]
         for a in range(0, len(rest), block):
             one = rest.iloc[a : a + block]
@@ -200,9 +203,14 @@ def pairs_left_apart(members: DataFrame, similarity: float) -> DataFrame:
                 other = rows.iloc[b : b + block]
                 right = np.frombuffer(b"".join(other["sketch"]), np.uint8).reshape(len(other), -1)
                 apart = one["component"].to_numpy()[:, None] != other["component"].to_numpy()[None]
-                i, j = np.nonzero(likely_pairs(left, right, similarity) & apart)
-                x, y = one["id"].to_numpy()[i], other["id"].to_numpy()[j]
-                yield pd.DataFrame({"a": np.maximum(x, y), "b": np.minimum(x, y)})
+                names = np.frombuffer(b"".join(other["names"]), np.int64).reshape(len(other), -1)
+                ids = other["id"].to_numpy()
+                for own, own_names, likely in zip(one["id"], one["names"], likely_pairs(left, right, similarity) & apart):
+                    found, own_names = np.flatnonzero(likely), np.frombuffer(own_names, np.int64)
+                    first = own_names[(names[found] == own_names).argmax(axis=1)]
+                    partners = ids[found[first == bucket]]
+                    if len(partners):
+                        yield pd.DataFrame({"a": np.maximum(own, partners), "b": np.minimum(own, partners)})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         open_rows = None
@@ -249,7 +257,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     mixed_buckets = (placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                      .where("x < y").select("bucket"))
     members = (placed.join(mixed_buckets, "bucket", "left_semi")
-               .join(sets.select(F.col("doc_id").alias("id"), "sketch"), "id"))
+               .join(sets.select(F.col("doc_id").alias("id"), "sketch", "names"), "id"))
     more = materialize(confirmed(pairs_left_apart(members, similarity), sets, similarity), run_folder(spark, "links"))
     if more.limit(1).count():
         found = components(links.union(more))
