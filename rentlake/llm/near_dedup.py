@@ -40,6 +40,8 @@ BINS = 1 << BIN_BITS
 BAND_ROWS = 8
 BANDS = BINS // BAND_ROWS
 SKETCH_BITS = 10
+#: Rows of a bucket that one task holds, and how many others it compares with them at a time.
+BLOCK_ROWS, VISITORS = 2048, 512
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -126,7 +128,6 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
         run, "doc_id long, n_shingles long, set_a long, set_b long, buckets array<long>")
 
 
-
 def sketch(hashes: np.ndarray) -> np.ndarray:
     """One byte for each bin: 0 if no shingle falls into it, else from its smallest hash."""
     row = np.zeros(1 << SKETCH_BITS, dtype=np.uint8)
@@ -187,43 +188,48 @@ def likely_pairs(one: np.ndarray, other: np.ndarray, least: float) -> np.ndarray
 def pairs_left_apart(members: DataFrame, similarity: float) -> DataFrame:
     """Pairs ``a, b`` of one bucket in different components that may still be linked.
 
-    ``members``: bucket, id, component, sketch, names. Each bucket is compared in
-    blocks inside its task, so pairs without a chance are never rows of a table, and
-    others only once: in the first of the buckets that they share.
+    ``members``: bucket, rows (of the bucket), home (the component of its centre), id,
+    component, sketch, names. A bucket's rows are dealt out in blocks of about
+    BLOCK_ROWS, one to a task at most, and rows outside the home component visit every
+    block. A task holds one block and lets the visitors pass by, so its memory doesn't
+    grow with the bucket. Pairs without a chance are never rows of a table, and others
+    only once or twice: in the first of the buckets that they share.
     """
-    block = 2048
-
-    def of_bucket(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        largest, bucket = rows["component"].mode().iloc[0], rows["bucket"].iloc[0]
-        rest = rows[rows["component"] != largest]
-        for a in range(0, len(rest), block):
-            one = rest.iloc[a : a + block]
-            left = np.frombuffer(b"".join(one["sketch"]), np.uint8).reshape(len(one), -1)
-            for b in range(0, len(rows), block):
-                other = rows.iloc[b : b + block]
-                right = np.frombuffer(b"".join(other["sketch"]), np.uint8).reshape(len(other), -1)
-                apart = one["component"].to_numpy()[:, None] != other["component"].to_numpy()[None]
-                names = np.frombuffer(b"".join(other["names"]), np.int64).reshape(len(other), -1)
-                ids = other["id"].to_numpy()
-                for own, own_names, likely in zip(one["id"], one["names"], likely_pairs(left, right, similarity) & apart):
-                    found, own_names = np.flatnonzero(likely), np.frombuffer(own_names, np.int64)
-                    first = own_names[(names[found] == own_names).argmax(axis=1)]
-                    partners = ids[found[first == bucket]]
-                    if len(partners):
-                        yield pd.DataFrame({"a": np.maximum(own, partners), "b": np.minimum(own, partners)})
+    blocks = F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")
+    stay = F.struct(F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"), F.lit(False).alias("visits"))
+    visits = F.transform(F.sequence(F.lit(0), blocks - 1), lambda b: F.struct(b.alias("block"), F.lit(True).alias("visits")))
+    places = F.when(F.col("component") == F.col("home"), F.array(stay)).otherwise(F.concat(F.array(stay), visits))
+
+    def compared(visitors: pd.DataFrame, block: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        bucket, ids, component = block["bucket"].iloc[0], block["id"].to_numpy(), block["component"].to_numpy()
+        sketches = np.frombuffer(b"".join(block["sketch"]), np.uint8).reshape(len(block), -1)
+        names = np.frombuffer(b"".join(block["names"]), np.int64).reshape(len(block), -1)
+        for first in range(0, len(visitors), VISITORS):
+            some = visitors.iloc[first : first + VISITORS]
+            own = np.frombuffer(b"".join(some["sketch"]), np.uint8).reshape(len(some), -1)
+            likely = likely_pairs(own, sketches, similarity) & (some["component"].to_numpy()[:, None] != component)
+            for id_, own_names, row in zip(some["id"], some["names"], likely):
+                found, own_names = np.flatnonzero(row), np.frombuffer(own_names, np.int64)
+                first_shared = own_names[(names[found] == own_names).argmax(axis=1)]
+                partners = ids[found[first_shared == bucket]]
+                if len(partners):
+                    yield pd.DataFrame({"a": np.maximum(id_, partners), "b": np.minimum(id_, partners)})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        open_rows = None
+        place, block = None, []
         for batch in batches:
-            rows = batch if open_rows is None else pd.concat([open_rows, batch])
-            last = rows["bucket"].iloc[-1] if len(rows) else None
-            for _, group in rows[rows["bucket"] != last].groupby("bucket", sort=False):
-                yield from of_bucket(group)
-            open_rows = rows[rows["bucket"] == last]
-        if open_rows is not None and len(open_rows):
-            yield from of_bucket(open_rows)
-
-    dealt = members.repartition("bucket").sortWithinPartitions("bucket")
+            for (*found, visiting), rows in batch.groupby(["bucket", "block", "visits"], sort=False):
+                if found != place:
+                    place, block = found, []
+                if not visiting:
+                    block.append(rows)
+                elif block:
+                    block = [pd.concat(block)] if len(block) > 1 else block
+                    yield from compared(rows, block[0])
+
+    dealt = (members.select("bucket", "id", "component", "sketch", "names", F.explode(places).alias("place"))
+             .select("bucket", "place.block", "place.visits", "id", "component", "sketch", "names")
+             .repartition("bucket", "block").sortWithinPartitions("bucket", "block", "visits"))
     return dealt.mapInPandas(run, "a long, b long").distinct()
 
 
@@ -254,9 +260,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
 
     placed = (shared.join(found, "id", "left")
               .select("bucket", "id", F.coalesce("component", "id").alias("component")))
-    mixed_buckets = (placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                     .where("x < y").select("bucket"))
-    members = (placed.join(mixed_buckets, "bucket", "left_semi")
+    mixed_buckets = (placed.groupBy("bucket")
+                     .agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                          F.count(F.lit(1)).alias("rows"), F.min_by("component", "id").alias("home"))
+                     .where("x < y").select("bucket", "rows", "home"))
+    members = (placed.join(mixed_buckets, "bucket")
                .join(sets.select(F.col("doc_id").alias("id"), "sketch", "names"), "id"))
     more = materialize(confirmed(pairs_left_apart(members, similarity), sets, similarity), run_folder(spark, "links"))
     if more.limit(1).count():

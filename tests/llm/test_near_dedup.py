@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from rentlake.llm import near_dedup
 from rentlake.llm.near_dedup import near_duplicates
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -37,8 +38,9 @@ def edited(words, rng, share):
     return [rng.choice(["x", "y", "zz"]) + w if rng.random() < share else w for w in words]
 
 
-@pytest.mark.parametrize("k", [2, 5])
-def test_same_groups_as_all_pairs(spark, documents, k):
+@pytest.mark.parametrize("k, block_rows", [(2, 2048), (5, 2048), (5, 2)])
+def test_same_groups_as_all_pairs(spark, documents, monkeypatch, k, block_rows):
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", block_rows)  # small blocks: buckets span several
     rng = random.Random(k)
     vocabulary = [f"w{i}" for i in range(400)]
     rows = [(0, "One two three"), (1, "one  TWO\nthree"), (2, "ÀB c"), (3, "àb c"), (4, None), (5, ""), (6, " \t"),
