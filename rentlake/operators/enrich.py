@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from rentlake import schemas
 from rentlake.functions.parsing import neighborhood_of
+from rentlake.runtime import materialize, run_folder
 
 # Lookup tables up to this many rows are broadcast; a row of the address
 # table is an address plus two doubles, so this bounds the broadcast to tens of MB.
@@ -55,25 +56,26 @@ def lookup_join(
 ) -> DataFrame:
     """Left join ``big`` with a table holding at most one row per ``key``.
 
-    Every row of ``big`` is kept exactly once. The lookup side is counted
-    first; if it fits ``broadcast_rows`` it is broadcast. Otherwise keys
+    Every row of ``big`` is kept exactly once. The lookup side is stored and
+    counted first; if it fits ``broadcast_rows`` it is broadcast. Otherwise
+    ``big`` is stored too, as it is read twice: keys
     holding more than one shuffle partition's share of ``big`` are spread over
     several salt buckets by a deterministic hash of the row, and only their
     lookup rows are replicated once per bucket.
     """
+    spark = big.sparkSession
+    lookup = materialize(lookup, run_folder(spark, "lookup"))
     if lookup.count() <= broadcast_rows:
         return big.join(F.broadcast(lookup), key, "left")
-    spark = big.sparkSession
+    big = materialize(big, run_folder(spark, "lookup-rows"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # One scan of the big side: per-key counts (combined map-side), kept for two small queries.
     counts = big.groupBy(key).count().persist(StorageLevel.MEMORY_AND_DISK)
     try:
         total = counts.agg(F.sum("count")).first()[0] or 0
         share = max(1, total // max(1, partitions))
-        hot = (
-            counts.where(F.col("count") > share)
-            .orderBy(F.col("count").desc()).limit(partitions).collect()
-        )
+        # Fewer keys than partitions can each hold more than a partition's share.
+        hot = counts.where(F.col("count") > share).orderBy(F.col("count").desc()).collect()
     finally:
         counts.unpersist()
     if not hot:

@@ -159,10 +159,9 @@ def rent_trend_by_day(bronze: DataFrame) -> DataFrame:
 
 def neighborhood_rent_trend(bronze: DataFrame) -> DataFrame:
     """Weekly mean rent per neighborhood; a flat seen on several days of a week counts once."""
+    parsed = clean.parse_listings(bronze, keep=(week_start("scrape_date").alias("week_start"),))
     weekly = (
-        daily_listings(bronze)
-        .select(week_start("scrape_date").alias("week_start"), *schemas.SILVER_COLUMNS)
-        .dropDuplicates()
+        clean.distinct_complete(parsed, ["week_start", *schemas.SILVER_COLUMNS])
         .withColumn("neighborhood", neighborhood_of("address"))
         .where(F.col("neighborhood").isNotNull())
     )
