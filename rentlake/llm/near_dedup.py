@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from rentlake.llm.components import components
 from rentlake.llm.tables import keep_ids
-from rentlake.llm.words import text_slices, words_of
+from rentlake.llm.words import SMALL_SLICE_BYTES, text_slices, words_of
 from rentlake.runtime import materialize, run_folder
 from rentlake.sources.tables import table_path
 
@@ -110,7 +110,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """doc_id, n_shingles, two halves of a name for the set, and its buckets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SMALL_SLICE_BYTES):
             sets = shingle_sets(batch.column("text"), shingle_words)
             sizes = np.array([len(s) for s in sets], dtype=np.int64)
             names = np.zeros((2, len(sets)), dtype=np.uint64)
@@ -141,7 +141,7 @@ def full_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     """doc_id, the whole shingle set, its sketch and, as bytes, the names of its buckets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SMALL_SLICE_BYTES):
             sets = shingle_sets(batch.column("text"), shingle_words)
             offsets = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
             names = iter(buckets_of([s for s in sets if len(s)]))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentlake.llm.linear import fit_logistic, sigmoid
-from rentlake.llm.words import text_slices, words_of
+from rentlake.llm.words import SMALL_SLICE_BYTES, text_slices, words_of
 from rentlake.runtime import materialize, run_folder
 from rentlake.sources.tables import table_path
 
@@ -96,7 +96,7 @@ def train(docs: DataFrame, labels: DataFrame, training_docs: int) -> tuple[dict[
                          run_folder(spark, "labelled"))  # at most training_docs labels are broadcast
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SMALL_SLICE_BYTES):
             terms, text, term = document_terms(batch.column("text"))
             toxic = batch.column("toxic").to_numpy()[text] > 0
             yield pa.RecordBatch.from_arrays(
@@ -112,7 +112,7 @@ def train(docs: DataFrame, labels: DataFrame, training_docs: int) -> tuple[dict[
         return {}, np.array([-3.0])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SMALL_SLICE_BYTES):
             _, text, term = document_terms(batch.column("text"), terms)
             offsets = np.searchsorted(text, np.arange(len(batch) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -140,7 +140,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_D
     terms, beta = train(docs, labels, training_docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, SMALL_SLICE_BYTES):
             score = np.full(len(batch), beta[-1])
             if terms:
                 _, text, term = document_terms(batch.column("text"), terms)

@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer text forms a slice of its own.
 SLICE_BYTES = 4 << 20
+#: The same for work that needs many times the memory of its text.
+SMALL_SLICE_BYTES = 1 << 20
 
 
 class Words(NamedTuple):
@@ -37,16 +39,20 @@ def words_of(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy()[real], starts)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut so that a slice holds about SLICE_BYTES of text."""
+def text_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that a slice holds about ``slice_bytes`` of text.
+
+    At the end Arrow's unused memory goes back to the system, as Spark keeps idle workers.
+    """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
         ends, first = np.cumsum(sizes, dtype=np.int64), 0
         while first < len(batch):
             done = ends[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
+            last = max(first + 1, int(np.searchsorted(ends, done + slice_bytes, "right")))
             yield batch.slice(first, last - first)
             first = last
+    pa.default_memory_pool().release_unused()
 
 
 def worker_cache(name: str) -> dict:
