@@ -28,8 +28,8 @@ from rentlake.sources.tables import table_path
 END_OF_TEXT = 2
 ROWS_PER_INDEX = 1000
 STRIPE_BYTES = 16 << 20
-#: Distinct words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 1_000_000
+#: Distinct words whose ids a Python worker remembers; beyond that, those of the present texts stay.
+REMEMBERED_WORDS = 250_000
 TOKEN_SCHEMA = "doc_id long, part int, part_start long, tokens array<int>"
 
 
@@ -69,12 +69,14 @@ class WordEncoder:
         return ids
 
     def numbers(self, words: list[str]) -> np.ndarray:
-        if len(self.number) > REMEMBERED_WORDS:
+        before, old_ids, old_ends = self.number, self.ids, self.ends
+        if len(before) > REMEMBERED_WORDS:
             self.forget()
         number, ids, ends = self.number, self.ids, self.ends
         for word in words:
             if word not in number:
-                ids.extend(self.encode(word))
+                old = before.get(word)
+                ids.extend(self.encode(word) if old is None else old_ids[old_ends[old] : old_ends[old + 1]])
                 number[word] = len(ends) - 1
                 ends.append(len(ids))
         return np.fromiter(map(number.__getitem__, words), np.int32, len(words))

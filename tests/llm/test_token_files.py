@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from rentlake.llm import token_files
 from rentlake.llm.token_files import WordEncoder, read_token_files, token_index, write_token_files
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -44,6 +45,17 @@ def test_words_of_many_kinds():
     assert encoder.token_ids(pa.array(texts)).to_pylist() == [[*library.encode(t, add_special_tokens=False).ids, 2] for t in texts]
 
 
+def test_full_memory_keeps_ids_right(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED_WORDS", 5)
+    library = Tokenizer.from_file(FILE)
+    with open(FILE, encoding="utf-8") as file:
+        encoder = WordEncoder(file.read(), 2)
+    for texts in (["one two, three four five six seven"], ["six eight one!", "", "two, nine one"], ["nine ten seven"]):
+        assert encoder.token_ids(pa.array(texts)).to_pylist() == [
+            [*library.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+        assert len(encoder.number) < 9
+
+
 def test_empty_table(spark, documents, tmp_path):
     write_token_files(documents([]), str(tmp_path / "t"), FILE)
     assert token_index(spark, str(tmp_path / "t")).count() == 0
