@@ -8,6 +8,9 @@
    explains are correlated, and count for less in proportion.
 3. A linear classifier on the terms learns from the label model's probabilities, and
    scores every document.
+
+All three learn from one document of each group of copies and near copies: the words
+of a text that was posted many times say no more about toxicity than those of another.
 """
 
 from __future__ import annotations
@@ -22,13 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentlake.llm.linear import fit_logistic, sigmoid
+from rentlake.llm.near_dedup import near_duplicates
 from rentlake.llm.words import SMALL_SLICE_BYTES, text_slices, words_of
 from rentlake.runtime import materialize, run_folder
 from rentlake.sources.tables import table_path
 
-#: Labelled documents to learn from, at most.
+#: Different labelled texts to learn from, at most.
 TRAINING_DOCS = 12_000
-#: A term is kept if it occurs in this many toxic documents, and this share of its documents is toxic.
+#: A term is kept if it occurs in this many toxic documents (in all, if there are fewer), and this share of its documents is toxic.
 LEAST_TOXIC_DOCS, LEAST_TOXIC_SHARE = 4, 0.7
 TERMS = 600
 LEXICON_VOTERS = 12
@@ -87,13 +91,26 @@ def label_model(votes: np.ndarray, start: np.ndarray, passes: int = 30) -> np.nd
     return toxic
 
 
-def train(docs: DataFrame, labels: DataFrame, training_docs: int) -> tuple[dict[str, int], np.ndarray]:
-    """Numbered terms and the classifier's coefficients for them, the intercept last."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, training_docs: int) -> DataFrame:
+    """doc_id, text, toxic of up to ``training_docs`` different texts, without near copies.
+
+    A text whose copies have different labels is toxic if at least half of them are.
+    """
     spark = docs.sparkSession
     labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna().dropDuplicates(["doc_id"])
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs)
-    sample = materialize(docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic"),
-                         run_folder(spark, "labelled"))  # at most training_docs labels are broadcast
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64(F.col("text").cast("string")).alias("text_id"))
+    chosen = (texts.select("doc_id", "text_id").join(labels, "doc_id").groupBy("text_id")
+              .agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
+              .orderBy(F.xxhash64("text_id"), "text_id").limit(training_docs))
+    sample = materialize(texts.join(F.broadcast(chosen), ["doc_id", "text_id"]).dropDuplicates(["text_id"])
+                         .select("doc_id", "text", "toxic"), run_folder(spark, "labelled"))  # at most training_docs rows are broadcast
+    alone = near_duplicates(sample).where("kept").select("doc_id")
+    return materialize(sample.join(F.broadcast(alone), "doc_id", "left_semi"), run_folder(spark, "labelled"))
+
+
+def train(docs: DataFrame, labels: DataFrame, training_docs: int) -> tuple[dict[str, int], np.ndarray]:
+    """Numbered terms and the classifier's coefficients for them, the intercept last."""
+    sample = labelled_texts(docs, labels, training_docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SMALL_SLICE_BYTES):
@@ -103,9 +120,10 @@ def train(docs: DataFrame, labels: DataFrame, training_docs: int) -> tuple[dict[
                 [pa.array(terms, pa.string()), pa.array(np.bincount(term[toxic], minlength=len(terms))),
                  pa.array(np.bincount(term, minlength=len(terms)))], names=["term", "toxic", "docs"])
 
+    least = min(LEAST_TOXIC_DOCS, max(1, sample.where("toxic = 1").count()))
     counted = (sample.mapInArrow(count, "term string, toxic long, docs long")
                .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs"))
-               .where((F.col("toxic") >= LEAST_TOXIC_DOCS) & (F.col("toxic") >= LEAST_TOXIC_SHARE * F.col("docs"))))
+               .where((F.col("toxic") >= least) & (F.col("toxic") >= LEAST_TOXIC_SHARE * F.col("docs"))))
     evidence = F.col("toxic") * (F.col("toxic") / F.col("docs")) ** 4
     terms = {r.term: i for i, r in enumerate(counted.orderBy(evidence.desc(), "term").limit(TERMS).collect())}
     if not terms:
@@ -132,8 +150,8 @@ def train(docs: DataFrame, labels: DataFrame, training_docs: int) -> tuple[dict[
 def toxicity(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS) -> DataFrame:
     """``docs`` with the columns ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on), which replace such columns.
 
-    Learns from up to ``training_docs`` of the ``labels(doc_id, toxic)``, picked by a
-    hash of their id; rows with a null there are ignored. Only the text counts for a
+    Learns from up to ``training_docs`` different texts with ``labels(doc_id, toxic)``,
+    picked by a hash; labels with a null are ignored, and near copies count once. Only the text counts for a
     score. A null or empty text gets the score of a text without toxic terms, as do
     all if there are no toxic labels. Repeated rows get equal scores.
     """

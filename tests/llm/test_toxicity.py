@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from rentlake.llm.toxicity import toxicity, toxicity_from_tables
+from rentlake.llm.toxicity import is_held_out, toxicity, toxicity_from_tables
 
 
 def test_held_out_documents(spark, data_dir):
@@ -18,6 +18,21 @@ def test_held_out_documents(spark, data_dir):
     assert rates[1] > 0.85 and rates[0] < 0.01
 
 
+def test_a_text_repeated_for_a_third_of_the_labels_counts_once(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    docs, labels = (spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("documents", "labels"))
+    docs, labels = docs.select("doc_id", "text"), labels.select("doc_id", "toxic")
+    learnt = labels.where(~is_held_out(F.col("doc_id")))
+    text = docs.join(learnt.where("toxic = 1"), "doc_id").where("length(text) between 3000 and 9000").orderBy("doc_id").first().text
+    # Made-up copies, half of them with a word of their own at the end.
+    copies = spark.range(10_000_000, 10_001_600).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit(text), F.when(F.col("id") % 2 == 0, F.concat(F.lit(" x"), "id")).otherwise("")).alias("text"))
+    scored = toxicity(docs.union(copies), learnt.union(copies.select("doc_id", F.lit(1))))
+    rates = {r.toxic: r.p for r in scored.join(labels.where(is_held_out(F.col("doc_id"))), "doc_id")
+             .groupBy("toxic").agg(F.avg("predicted").alias("p")).collect()}
+    assert rates[1] > 0.8 and rates[0] < 0.01
+
+
 def test_odd_rows(spark, documents):
     # Made-up insults: words that only the toxic rows hold.
     rows = [(i, "You zorblax, grimwort you" if i % 2 else f"quiet words {i}") for i in range(60)]
