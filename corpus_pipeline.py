@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentlake.llm.decontamination import contamination
 from rentlake.llm.mixing import labelled_domains, mixing_rates
 from rentlake.llm.near_dedup import near_duplicates
-from rentlake.llm.tables import keep_ids
+from rentlake.llm.tables import keep_ids, repeat_ids
 from rentlake.llm.token_files import write_and_index
 from rentlake.llm.toxicity import toxicity
 from rentlake.runtime import materialize, run_folder
@@ -39,9 +39,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents drawn so that the languages have their target shares of tokens."""
+    """Documents drawn, some repeatedly, so that the languages have their target shares of tokens."""
     labelled = labelled_domains(docs, spark.read.parquet(table_path(folder, "labels")))
-    return keep_ids(docs, mixing_rates(docs, labelled).where("kept").select("doc_id"))
+    return repeat_ids(docs, mixing_rates(docs, labelled).select("doc_id", "times"))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

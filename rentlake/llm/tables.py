@@ -18,3 +18,11 @@ def keep_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
     return docs.join(ids, "doc_id", "left_semi")
+
+
+def repeat_ids(docs: DataFrame, times: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as often as ``times(doc_id, times)`` says for its doc_id."""
+    times = times.where("times > 0").groupBy("doc_id").agg(F.max("times").cast("int").alias("times"))
+    if times.count() <= BROADCAST_IDS:
+        times = F.broadcast(times)
+    return docs.join(times, "doc_id").select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("times")))).drop("col")
