@@ -2,9 +2,10 @@
 
 Each rule looks at counts of a text and votes for it, against it, or abstains. Some
 rules are better than others, and expectation-maximisation finds out which without
-labels: from the number of documents for each combination of votes it estimates how
-often each rule votes each way for good and for bad texts, and from these the
-probability that a text with those votes is good.
+labels: from the number of different texts for each combination of votes it estimates
+how often each rule votes each way for good and for bad texts, and from these the
+probability that a text with those votes is good. Copies count once, or a text that is
+repeated often would make up one of the two kinds by itself.
 """
 
 from __future__ import annotations
@@ -106,14 +107,14 @@ def quality_verdicts(docs: DataFrame, least: float = 0.5) -> DataFrame:
             counts = np.array([text_counts(t.as_py()) for t in batch.column("text")], np.int64).reshape(-1, len(COUNTS))
             votes = rule_votes(counts) @ 3 ** np.arange(RULES)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *map(pa.array, counts.T[:5].copy()), pa.array(votes)],
-                names=["doc_id", *COUNTS[:5], "votes"])
+                [batch.column("doc_id"), batch.column("text_id"), *map(pa.array, counts.T[:5].copy()), pa.array(votes)],
+                names=["doc_id", "text_id", *COUNTS[:5], "votes"])
 
     counted = materialize(
-        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .mapInArrow(run, f"doc_id long, {', '.join(f'{c} long' for c in COUNTS[:5])}, votes long"),
+        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64(F.col("text").cast("string")).alias("text_id"))
+        .mapInArrow(run, f"doc_id long, text_id long, {', '.join(f'{c} long' for c in COUNTS[:5])}, votes long"),
         run_folder(spark, "text-counts"))
-    combinations = counted.groupBy("votes").count().orderBy("votes").collect()  # 3 ** RULES at most
+    combinations = counted.select("votes", "text_id").distinct().groupBy("votes").count().orderBy("votes").collect()  # 3 ** RULES at most
     codes = np.array([r["votes"] for r in combinations], np.int64)
     good = label_model(codes[:, None] // 3 ** np.arange(RULES) % 3, np.array([r["count"] for r in combinations], float))
     quality = spark.createDataFrame(list(zip(codes.tolist(), good.tolist())), "votes long, quality double")

@@ -49,6 +49,15 @@ def test_rules_on_labelled_documents(spark, sf_medium):
     assert kept[1] > 0.9 and kept[0] < 0.3
 
 
+def test_rules_count_a_repeated_text_once(spark, sf_medium):
+    docs, labels = (spark.read.parquet(os.path.join(sf_medium, f"{t}.parquet")) for t in ("documents", "labels"))
+    # A made-up repetitive text, as often as more than a third of all rows.
+    text = "one two three four five six seven. " * 40 + "\nbuy this now" * 30
+    copies = spark.range(10_000_000, 10_000_600).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    alone, among = (accuracy(quality_verdicts(d), labels) for d in (docs, docs.select("doc_id", "text").union(copies)))
+    assert abs(among[0] - alone[0]) < 0.05 and abs(among[1] - alone[1]) < 0.05
+
+
 def test_classifier_on_held_out_documents(spark, sf_medium):
     documents, labels = (spark.read.parquet(os.path.join(sf_medium, f"{t}.parquet")) for t in ("documents", "labels"))
     kept = accuracy(quality_scores(documents, labels.where("doc_id % 2 = 0")), labels.where("doc_id % 2 = 1"))
