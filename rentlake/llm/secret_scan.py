@@ -4,13 +4,14 @@ Known forms are values assigned to names like ``password``, access keys and long
 hexadecimal numbers. Other long strings are judged by two character Markov models, one
 of random strings and one of ordinary identifiers: if the first explains the string
 better by a margin for each character, it counts as a secret. Both learn from labelled
-samples; those taken from a corpus are the values of the known forms, and long
-words without digits. Everything runs as built-in expressions on the rows of texts.
+samples, by default random strings and identifiers made here and, as further ordinary
+ones, the different long words without digits of the corpus. Everything runs as built-in expressions on the rows of texts.
 """
 
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,17 @@ FORMS = [
 STRING = ("random", r"[A-Za-z0-9+/_=-]{16,}", 0, 16)
 FIRST, LETTERS = 33, 94  # printable ASCII without the space
 MARGIN = 0.3
+#: Samples of either kind made for the models, what random strings consist of, and words of identifiers.
+SAMPLES = 4_000
+LETTERS_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+ALPHABETS = [LETTERS_DIGITS, LETTERS_DIGITS + "+/", LETTERS_DIGITS + "-_", LETTERS_DIGITS[:26] + LETTERS_DIGITS[52:]]
+WORDS = """account address amount archive article backup balance buffer cache category client column config content
+count country customer data date default device document download email entry error event example file filter folder
+format group header height history image index input invoice item label language length level limit list local maximum
+message minimum model module name network number object option order output page parameter path payment position price
+product profile project property query record release report request response result sample schema search section
+server service session setting share source start status string summary system table target template text time title
+total type update upload user value version window""".split()
 
 
 def matches(text: Column, form: tuple[str, str, int, int]) -> Column:
@@ -58,6 +70,19 @@ def steps_of(value: Column) -> Column:
         F.array().cast("array<int>"))
 
 
+def made_samples() -> list[tuple[str, bool]]:
+    """``value, random``: strings drawn from ALPHABETS, and identifiers of WORDS and numbers; the same each time."""
+    rng = random.Random(0)
+    drawn = ["".join(rng.choices(ALPHABETS[i % len(ALPHABETS)], k=40)) for i in range(SAMPLES)]
+    named = []
+    for _ in range(SAMPLES):
+        parts = [rng.choice([str.lower, str.capitalize, str.upper])(w) for w in rng.choices(WORDS, k=4)]
+        numbers = rng.choice([[], [str(rng.randrange(100))], [str(rng.randrange(1990, 2040)), f"{rng.randrange(1, 13):02}"]])
+        named.append(rng.choice(["", "_", "-", "/", "="]).join(parts + numbers))
+    rules = [sign * 40 for sign in "-_=/+"] * 10
+    return [(value, True) for value in drawn] + [(value, False) for value in named + rules]
+
+
 def train_markov(samples: DataFrame) -> Column:
     """Log-likelihood ratios, random against ordinary, of all LETTERS ** 2 steps.
 
@@ -91,7 +116,7 @@ def secrets(docs: DataFrame, samples: DataFrame | None = None, margin: float = M
     ``spans`` lists kind:start:end by start; ends are exclusive, in characters, and an
     assignment's span starts with the name. ``base_sha256`` is the checksum of the same
     list without strings that only look random. These never overlap a known form. The
-    models learn from ``samples(value, random)``, by default from all of ``docs``.
+    models learn from ``samples(value, random)``, by default from made ones and ``docs``.
     A null or empty text has no spans; repeated rows get equal answers; other columns
     are ignored.
     """
@@ -105,15 +130,15 @@ def secrets(docs: DataFrame, samples: DataFrame | None = None, margin: float = M
             "known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))).alias("strings")),
         run_folder(docs.sparkSession, "secret-candidates"))
     if samples is None:
-        ordinary = found.select(F.explode("strings.value").alias("value")).where(~F.col("value").rlike("[0-9+/=]"))
-        samples = (found.select(F.explode("known.value").alias("value"), F.lit(True).alias("random"))
+        ordinary = found.select(F.explode("strings.value").alias("value")).where(~F.col("value").rlike("[0-9+/=]")).distinct()
+        samples = (docs.sparkSession.createDataFrame(made_samples(), "value string, random boolean")
                    .union(ordinary.select("value", F.lit(False))))
     ratios = train_markov(samples)
     score = lambda value: F.aggregate(steps_of(value), F.lit(0.0), lambda a, step: a + F.get(ratios, step))
-    random = F.filter("strings", lambda s: score(s["value"]) > margin * F.length(s["value"]))
+    chancy = F.filter("strings", lambda s: score(s["value"]) > margin * F.length(s["value"]))
     kinds = [form[0] for form in FORMS]
     number = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", "known", random.alias("random")).select(
+    return found.select("doc_id", "known", chancy.alias("random")).select(
         "doc_id", *map(number, kinds), F.size("random").cast("long").alias("n_random"),
         F.sha2(joined(ordered(F.col("known"), kinds)), 256).alias("base_sha256"),
         joined(ordered(F.concat("known", "random"), [*kinds, STRING[0]])).alias("spans"))
