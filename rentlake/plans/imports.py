@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from rentlake import schemas
 from rentlake.operators import extract
 from rentlake.plans import extraction, medallion
-from rentlake.runtime import remove_own_folder, run_folder
-from rentlake.sources import bronze_store, layers, serving
+from rentlake.sources import bronze_store, layers
 
 # Path of a saved page: the run date folder, then page number and page id in the name.
 HTML_PATH_PATTERN = r"/(\d{4}-\d{2}-\d{2})/page_(\d+)_(\d+)\.html$"
@@ -68,21 +67,18 @@ def nightly_refresh(pages: DataFrame, gazetteer: DataFrame, run_date: dt.date |
     3. gold rebuilt from silver and the gazetteer;
     4. gold checked against the serving contract and published last.
 
-    Silver and gold are built and checked in a folder of this run before they
-    replace the stored layers, so a stage that fails leaves those as they were.
+    Silver and gold are written as new versions (see ``sources.layers``), which become
+    current only after the serving table was replaced: a stage that fails leaves all
+    three as they were. Read the layers with ``layers.silver_scan`` and ``gold_scan``.
 
     ``run_date`` is the only time input, so a re-run gives the same stores.
     """
     spark = pages.sparkSession
     extraction.pages_to_bronze(pages, run_date, bronze)
-    staged = run_folder(spark, "nightly")
-    new_silver, new_gold = f"{staged}/silver", f"{staged}/gold"
-    try:
-        medallion.bronze_to_silver(bronze_store.bronze_scan(spark, bronze), new_silver)
-        medallion.silver_to_gold(spark, new_silver, gazetteer, new_gold)
-        serving.schema_contract(layers.gold_scan(spark, new_gold))
-        layers.layer_overwrite(layers.silver_scan(spark, new_silver), silver)
-        layers.layer_overwrite(layers.gold_scan(spark, new_gold), gold)
-    finally:
-        remove_own_folder(spark, staged)
-    return medallion.gold_to_serving(spark, gold, database, table)
+    new_silver, new_gold = layers.next_version(spark, silver), layers.next_version(spark, gold)
+    medallion.bronze_to_silver(bronze_store.bronze_scan(spark, bronze), new_silver)
+    medallion.silver_to_gold(spark, new_silver, gazetteer, new_gold)
+    served = medallion.gold_to_serving(spark, new_gold, database, table)
+    layers.switch_version(spark, silver)
+    layers.switch_version(spark, gold)
+    return served

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake import schemas
-from rentlake.functions.parsing import area_of, parsed_listing_columns
+from rentlake.functions.geo import great_circle_km
+from rentlake.functions.parsing import area_of, count_to_int, digits_to_int, parsed_listing_columns
 from rentlake.operators import clean, enrich
 from rentlake.plans.medallion import COUNT_SQL_EXPR, DIGITS_SQL_EXPR, SILVER_CTES_SQL, silver_of
 from rentlake.runtime import run_folder
@@ -64,14 +65,6 @@ def ungeocoded_addresses(silver: DataFrame, gazetteer: DataFrame) -> DataFrame:
 EARTH_RADIUS_KM = 6371.0088
 
 
-def great_circle_km(lat1, lon1, lat2, lon2):
-    """Haversine distance in kilometres between two points given in degrees."""
-    dlat = F.radians(lat2 - lat1)
-    dlon = F.radians(lon2 - lon1)
-    a = F.pow(F.sin(dlat / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlon / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
-
-
 def gazetteer_quality(gazetteer: DataFrame, max_km: float = 20.0, accuracy: int = 10_000) -> DataFrame:
     """Addresses whose first geocoder answer lies far from the centre of their area.
 
@@ -89,8 +82,8 @@ def gazetteer_quality(gazetteer: DataFrame, max_km: float = 20.0, accuracy: int
         F.percentile_approx("longitude", 0.5, accuracy).alias("centre_longitude"),
     )
     judged = enrich.lookup_join(located, centres, "area").withColumn(
-        "distance_km", great_circle_km(F.col("latitude"), F.col("longitude"),
-                                       F.col("centre_latitude"), F.col("centre_longitude")))
+        "distance_km", great_circle_km(F.col("latitude"), F.col("longitude"), F.col("centre_latitude"),
+                                       F.col("centre_longitude"), EARTH_RADIUS_KM))
     far = judged.where(F.col("distance_km") > F.lit(max_km))
     return far.join(ranks, "address").select(
         "address", "area", "latitude", "longitude", "centre_latitude", "centre_longitude",
@@ -113,8 +106,28 @@ def serving_diff(new: DataFrame, published: DataFrame) -> DataFrame:
         *cols, F.when(F.col("in_new") == 1, F.lit("added")).otherwise(F.lit("removed")).alias("change"))
 
 
+def field_formats(bronze: DataFrame) -> DataFrame:
+    """Every text format of the numeric fields: how often it came, how much parsed to what, and when.
+
+    A format is the text with each run of digits as one 9. Equal texts are counted first,
+    so each is masked and parsed once.
+    """
+    texts = F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("text")) for c in schemas.NUMERIC_COLUMNS]))
+    counted = bronze.select("scrape_date", texts.alias("given")).groupBy("given.field", "given.text").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("scrape_date").alias("first_seen"), F.max("scrape_date").alias("last_seen"))
+    value = F.when(F.col("field").isin(clean.COUNT_FIELDS), count_to_int("text")).otherwise(digits_to_int("text"))
+    return counted.withColumn("value", value).groupBy("field", F.regexp_replace("text", "[0-9]+", "9").alias("format")).agg(
+        F.sum("rows").alias("rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0)).alias("parsed"),
+        F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+
+
 # -- queries over a table folder -------------------------------------------------------
 
+def field_formats_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return field_formats(TableFolder(spark, folder).bronze_listings())
+
+
 def silver_quarantine_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write quarantine and silver into fresh folders; return the quarantine."""
     root = run_folder(spark, "quarantine")
@@ -191,3 +204,11 @@ ranks AS (SELECT address, count(DISTINCT result_rank) AS answers FROM gazetteer
 SELECT j.address, j.area, j.latitude, j.longitude, j.centre_latitude, j.centre_longitude,
        j.distance_km, r.answers
 FROM judged j JOIN ranks r USING (address) WHERE j.distance_km > 20.0"""
+
+FIELD_FORMATS_SQL = "WITH given AS (" + " UNION ALL ".join(
+    f"SELECT '{field}' AS field, {field} AS text, {parse.format(c=field)} AS value, scrape_date FROM bronze_listings"
+    for field, parse in [("price", DIGITS_SQL_EXPR), ("total_price", DIGITS_SQL_EXPR), ("floor_size", DIGITS_SQL_EXPR),
+                         ("number_of_rooms", COUNT_SQL_EXPR), ("number_of_bathrooms", COUNT_SQL_EXPR)]) + """)
+SELECT field, regexp_replace(text, '[0-9]+', '9', 'g') AS format, count(*) AS rows, count(value) AS parsed,
+       min(value) AS min_value, max(value) AS max_value, min(scrape_date) AS first_seen, max(scrape_date) AS last_seen
+FROM given GROUP BY ALL"""

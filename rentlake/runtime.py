@@ -50,6 +50,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file, in one step on every file system."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.create(jpath, False).close()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run."""
     fs, jpath = _fs_and_path(spark, path)

@@ -167,6 +167,7 @@ def test_nightly_refresh_stops_at_the_first_failed_stage(spark, tmp_store):
     import os
 
     from rentlake.plans.imports import nightly_refresh
+    from rentlake.sources import layers
 
     root = tmp_store
     # Made-up older bronze rows and geocoder answers.
@@ -191,11 +192,13 @@ def test_nightly_refresh_stops_at_the_first_failed_stage(spark, tmp_store):
                         database="nightly_test", table="listings")
     assert {d: sorted(os.listdir(f"{root}/{d}")) for d in ("silver", "gold")} == layers_before
     assert sorted(map(tuple, spark.table("nightly_test.listings").collect())) == first
-    layers = [sorted(map(str, spark.read.parquet(f"{root}/{layer}").collect())) for layer in ("silver", "gold")]
+    stored = lambda: [sorted(map(str, scan(spark, f"{root}/{layer}").collect()))
+                      for layer, scan in (("silver", layers.silver_scan), ("gold", layers.gold_scan))]
+    before = stored()
     with pytest.raises(Exception):  # gold can't be built without coordinates
         nightly_refresh(pages, gazetteer.drop("latitude"), MON, f"{root}/bronze", f"{root}/silver", f"{root}/gold",
                         database="nightly_test", table="listings")
-    assert layers == [sorted(map(str, spark.read.parquet(f"{root}/{layer}").collect())) for layer in ("silver", "gold")]
+    assert before == stored() and all(before)
     again = nightly_refresh(pages, gazetteer, MON, f"{root}/bronze", f"{root}/silver", f"{root}/gold",
                             database="nightly_test", table="listings")
     assert sorted(map(tuple, again.collect())) == first

@@ -7,7 +7,7 @@ import os
 import pytest
 from reference_sql import assert_same_rows
 
-from rentlake.plans import extraction, medallion, quality, reports
+from rentlake.plans import extraction, market, medallion, places, quality, reports
 from rentlake.streaming import listings as streams
 
 CASES = {
@@ -50,6 +50,13 @@ CASES = {
     "neighborhood_rent_quantiles": (reports.neighborhood_rent_quantiles_from_tables,
                                     reports.NEIGHBORHOOD_RENT_QUANTILES_SQL),
     "zscore_until_stable": (medallion.zscore_until_stable_from_tables, medallion.ZSCORE_UNTIL_STABLE_SQL),
+    "field_formats": (quality.field_formats_from_tables, quality.FIELD_FORMATS_SQL),
+    "current_market": (market.current_market_from_tables, market.CURRENT_MARKET_SQL),
+    "time_on_market": (market.time_on_market_from_tables, market.TIME_ON_MARKET_SQL),
+    "neighborhood_rent_index": (market.neighborhood_rent_index_from_tables, market.NEIGHBORHOOD_RENT_INDEX_SQL),
+    "neighborhood_repair": (places.neighborhood_repair_from_tables, places.NEIGHBORHOOD_REPAIR_SQL),
+    "comparable_listings": (places.comparable_listings_from_tables, places.COMPARABLE_LISTINGS_SQL),
+    "rent_map_tiles": (places.rent_map_tiles_from_tables, places.RENT_MAP_TILES_SQL),
     "neighborhood_profile_stream": (streams.neighborhood_profile_stream_from_tables,
                                     streams.NEIGHBORHOOD_PROFILE_STREAM_SQL),
 }
