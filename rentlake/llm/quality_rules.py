@@ -75,21 +75,37 @@ def rule_votes(counts: np.ndarray) -> np.ndarray:
 RULES = 8
 
 
-def label_model(votes: np.ndarray, counts: np.ndarray, passes: int = 100) -> np.ndarray:
+#: How often a rule abstains, speaks for and speaks against a text, expected of good and of bad ones
+#: before any text is seen. It counts as much as PRIOR_TEXTS texts of either kind.
+EXPECTED = np.array([[0.25, 0.7, 0.05], [0.3, 0.35, 0.35]])
+PRIOR_TEXTS = 3
+#: How much a vote against a text weighs at first; the likeliest outcome of all these starts counts.
+STARTS = (1.0, 2.0, 4.0, 8.0)
+
+
+def label_model(votes: np.ndarray, counts: np.ndarray, passes: int = 200) -> np.ndarray:
     """The probability of a good text for each combination of votes, given its number of texts.
 
-    Starts from the majority of votes, so that good means what most rules call good.
+    Rules are expected to do better than chance, which tells the two kinds apart and keeps
+    a few texts with an odd combination of votes from becoming a kind of their own.
     """
-    for_, against = (votes == 1).sum(1), (votes == 2).sum(1)
-    good = (for_ + 1) / (for_ + 3 * against + 2)  # bad signs are rarer than good ones
     chosen = np.stack([votes == v for v in range(3)], axis=2).astype(float)
-    for _ in range(passes):
-        share = np.stack([good, 1 - good]) * counts
-        rates = (np.einsum("cn,nrv->crv", share, chosen) + 1) / (share.sum(1)[:, None, None] + 3)
-        prior = (share.sum(1) + 1) / (counts.sum() + 2)
-        logs = np.log(prior) + np.einsum("crv,nrv->nc", np.log(rates), chosen)
-        good = 1 / (1 + np.exp(np.clip(logs[:, 1] - logs[:, 0], -500, 500)))
-    return good
+    expected = PRIOR_TEXTS * EXPECTED[:, None, :]
+    best, found = -np.inf, np.zeros(len(votes))
+    for start in STARTS:
+        good = 1 / (1 + np.exp(start * ((votes == 2).sum(1) - 0.5)))
+        for _ in range(passes):
+            share = np.stack([good, 1 - good]) * counts
+            rates = np.einsum("cn,nrv->crv", share, chosen) + expected
+            rates /= rates.sum(2, keepdims=True)
+            prior = (share.sum(1) + 1) / (counts.sum() + 2)
+            logs = np.log(prior)[:, None] + np.einsum("crv,nrv->cn", np.log(rates), chosen)
+            either = np.logaddexp(*logs)
+            good = np.exp(logs[0] - either)
+        likelihood = counts @ either + (expected * np.log(rates)).sum() + np.log(prior).sum()
+        if likelihood > best:
+            best, found = likelihood, good
+    return found
 
 
 def quality_verdicts(docs: DataFrame, least: float = 0.5) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from rentlake.llm.quality_model import quality_scores, quality_scores_from_tables
@@ -44,9 +45,11 @@ def accuracy(verdicts, labels):
     return {r.quality: r.kept for r in joined.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
 
 
-def test_rules_on_labelled_documents(spark, sf_medium):
-    kept = accuracy(quality_verdicts_from_tables(spark, sf_medium), spark.read.parquet(os.path.join(sf_medium, "labels.parquet")))
-    assert kept[1] > 0.9 and kept[0] < 0.3
+@pytest.mark.parametrize("folder_name", ["sf0.001", "sf0.01", "sf0.1"])
+def test_rules_on_labelled_documents(spark, data_dir, folder_name):
+    folder = os.path.join(data_dir, folder_name)
+    kept = accuracy(quality_verdicts_from_tables(spark, folder), spark.read.parquet(os.path.join(folder, "labels.parquet")))
+    assert kept[1] > 0.9 and kept[0] < 0.1
 
 
 def test_rules_count_a_repeated_text_once(spark, sf_medium):
@@ -54,8 +57,8 @@ def test_rules_count_a_repeated_text_once(spark, sf_medium):
     # A made-up repetitive text, as often as more than a third of all rows.
     text = "one two three four five six seven. " * 40 + "\nbuy this now" * 30
     copies = spark.range(10_000_000, 10_000_600).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
-    alone, among = (accuracy(quality_verdicts(d), labels) for d in (docs, docs.select("doc_id", "text").union(copies)))
-    assert abs(among[0] - alone[0]) < 0.05 and abs(among[1] - alone[1]) < 0.05
+    kept = accuracy(quality_verdicts(docs.select("doc_id", "text").union(copies)), labels)
+    assert kept[1] > 0.9 and kept[0] < 0.1
 
 
 def test_classifier_on_held_out_documents(spark, sf_medium):
