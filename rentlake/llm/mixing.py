@@ -17,13 +17,13 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.llm.tables import BROADCAST_IDS
+from rentlake.llm.tables import sampled
 from rentlake.runtime import materialize, run_folder
 from rentlake.sources.tables import table_path
 
 #: Shares of the tokens of a multilingual corpus with a bit less English than was collected.
 TARGETS = {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}
-#: Documents of known domain to learn from, at most, and words to tell domains apart.
+#: Documents of known domain to learn from, about, and words to tell domains apart.
 TRAINING_DOCS, TELLING_WORDS = 4_000, 2_000
 STEPS, CLOSE_ENOUGH = 60, 0.001
 
@@ -40,7 +40,8 @@ def word_weights(labelled: DataFrame, domains: list[str], training_docs: int) ->
     A word that a domain's documents lack gets its chance from all documents, so that a
     domain with few of them doesn't attract the others' texts.
     """
-    drawn = labelled.where(F.col("domain").isin(domains)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs)
+    known = labelled.where(F.col("domain").isin(domains))
+    drawn = materialize(sampled(known, training_docs, "doc_id"), run_folder(labelled.sparkSession, "labelled-domains"))
     words = (drawn.select("domain", F.explode(F.array_distinct(lower_words(F.col("text")))).alias("word"))
              .where("word <> ''"))
     in_domain = [F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains)]
@@ -98,7 +99,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     """For each row of ``docs(doc_id, text)``: doc_id, n_tokens (words), domains, rate, times, kept.
 
     ``labelled(doc_id, text, domain)`` has documents of known domain; others and nulls
-    are ignored. ``rate`` is how often a document should go into the mix on average and
+    are ignored. About ``training_docs`` of them, picked by a hash, are learnt from. ``rate`` is how often a document should go into the mix on average and
     ``times`` the whole number drawn for it, by a hash of its id and text, the same in
     every run; ``kept``: at least once. The mix has as many tokens as ``docs``, shared out
     by the targets of the domains that have labelled documents. A null or empty text has no tokens and
@@ -130,9 +131,9 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
             .select("doc_id", "n_tokens", "domains", "rate", "times", (F.col("times") > 0).alias("kept")))
 
 
-def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents of a table of labels with their language as their domain."""
-    chosen = labels.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(BROADCAST_IDS)
+def labelled_domains(docs: DataFrame, labels: DataFrame, most: int = 10 * TRAINING_DOCS) -> DataFrame:
+    """The documents of a table of labels, about ``most`` of them, with their language as their domain."""
+    chosen = sampled(labels.select("doc_id").distinct(), most, "doc_id")
     return docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", "text", F.col("lang").alias("domain"))
 
 

@@ -14,18 +14,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.llm.linear import fit_logistic, predict_logistic
 from rentlake.llm.quality_rules import text_counts
+from rentlake.llm.tables import sampled
 from rentlake.runtime import materialize, run_folder
 from rentlake.sources.tables import table_path
 
-#: Labelled, and unlabelled, documents to train on, at most.
+#: Labelled documents to learn from, about; the classifiers label as many more for each other.
 TRAINING_DOCS = 20_000
 SLOTS = 24  # for languages and sources, by hash
 ROUNDS = 5
+#: How sure a classifier must be of a document to label it for the other.
+CERTAIN = 0.95
 
 
 def content_view(text: str | None) -> list[float]:
@@ -48,32 +51,84 @@ def log_odds(p: np.ndarray) -> np.ndarray:
     return np.log(np.clip(p, 1e-6, 1 - 1e-6) / np.clip(1 - p, 1e-6, 1))
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], label: np.ndarray, pool: tuple[np.ndarray, np.ndarray]) -> tuple:
-    """Coefficients for both views and for their combination. A tenth of the pool is labelled per round."""
-    added = [[], []]  # for each view: rows of the pool and their labels
+VIEWS = ("content", "metadata")
+Rows = tuple[np.ndarray, np.ndarray]
+
+
+def fit_views(known: tuple[np.ndarray, np.ndarray], label: np.ndarray, taught: tuple[list[Rows], list[Rows]]) -> list[np.ndarray]:
+    """Coefficients of both classifiers, from labelled documents and what each was taught by the other."""
+    betas = []
+    for own, lessons in zip(known, taught):
+        rows, targets = [own, *(r for r, _ in lessons)], [label, *(t for _, t in lessons)]
+        weight = np.concatenate([np.full(len(t), 0.3 if i else 1.0) for i, t in enumerate(targets)])
+        betas.append(fit_logistic(np.vstack(rows), np.concatenate(targets), weight))
+    return betas
+
+
+def odds_of(view: str, beta: np.ndarray) -> Column:
+    """A classifier's log-odds for a good document."""
+    products = F.zip_with(F.col(view), F.array(*[F.lit(float(b)) for b in beta[:-1]]), lambda x, b: x * b)
+    return F.aggregate(products, F.lit(float(beta[-1])), lambda total, x: total + x)
+
+
+def most_certain(pool: DataFrame, betas: list[np.ndarray], most: int) -> pd.DataFrame:
+    """About ``most`` documents of ``pool`` that each classifier is most certain of, and over CERTAIN.
+
+    Counts over steps of certainty tell from where on to take them; of the last step a
+    part is picked by a hash. Returns text_id, both views and, for each classifier, its
+    label, or null where it is less certain.
+    """
+    least = float(np.log(CERTAIN / (1 - CERTAIN)))
+    scored = pool.select("*", *[odds_of(v, b).alias(f"{v}_odds") for v, b in zip(VIEWS, betas)])
+    step = lambda v: F.floor(F.least(F.abs(f"{v}_odds"), F.lit(30.0)) * 10)
+    certain = lambda v: F.abs(f"{v}_odds") > least
+    counts = scored.select(F.explode(F.array(*[F.struct(F.lit(v).alias("view"), F.when(certain(v), step(v)).alias("step")) for v in VIEWS])).alias("at")
+                           ).where("at.step is not null").groupBy("at.view", "at.step").count().collect()  # 300 steps at most
+    labels = []
+    for view in VIEWS:
+        limit, share, left = -1, 1.0, most
+        for row in sorted((r for r in counts if r["view"] == view), key=lambda r: -r["step"]):
+            if row["count"] >= left:
+                limit, share = row["step"], left / row["count"]
+                break
+            left -= row["count"]
+        drawn = F.pmod("text_id", F.lit(1 << 20)) < share * (1 << 20)
+        chosen = certain(view) & ((step(view) > limit) | ((step(view) == limit) & drawn))
+        labels.append(F.when(chosen, (F.col(f"{view}_odds") > 0).cast("double")).alias(f"{view}_label"))
+    return scored.select("text_id", *VIEWS, *labels).where("content_label is not null or metadata_label is not null").toPandas()
+
+
+def matrix(column: pd.Series, width: int = 0) -> np.ndarray:
+    return np.array(column.tolist(), float).reshape(len(column), -1) if len(column) else np.zeros((0, width))
+
+
+def co_train(known: tuple[np.ndarray, np.ndarray], label: np.ndarray, pool: DataFrame, most: int) -> list[np.ndarray]:
+    """Coefficients of both classifiers and of their combination, after ROUNDS of teaching each other.
+
+    In each round either classifier labels about ``most`` documents of ``pool(text_id, content,
+    metadata)`` for the other. These then leave the pool. What the last round taught is learnt too.
+    """
+    taught: tuple[list[Rows], list[Rows]] = ([], [])
     for _ in range(ROUNDS):
-        betas = []
-        for view in (0, 1):
-            rows = np.concatenate([r for r, _ in added[view]]) if added[view] else np.zeros(0, int)
-            targets = np.concatenate([t for _, t in added[view]]) if added[view] else np.zeros(0)
-            weight = np.concatenate((np.ones(len(label)), np.full(len(rows), 0.3)))
-            betas.append(fit_logistic(np.vstack([views[view], pool[view][rows]]), np.concatenate((label, targets)), weight))
-        for view in (0, 1):
-            if len(pool[view]):
-                p = predict_logistic(pool[view], betas[view])
-                certain = np.argsort(-np.abs(p - 0.5), kind="stable")[: max(1, len(p) // 10)]
-                certain = certain[np.abs(p[certain] - 0.5) > 0.45]
-                added[1 - view] = [*added[1 - view][-1:], (certain, (p[certain] > 0.5).astype(float))]
-    odds = np.stack([log_odds(predict_logistic(v, b)) for v, b in zip(views, betas)], axis=1)
-    return betas[0], betas[1], fit_logistic(odds, label)
+        found = most_certain(pool, fit_views(known, label, taught), most)
+        if not len(found):
+            break
+        for teacher, pupil in ((0, 1), (1, 0)):
+            lesson = found[found[f"{VIEWS[teacher]}_label"].notna()]
+            taught[pupil].append((matrix(lesson[VIEWS[pupil]], known[pupil].shape[1]), lesson[f"{VIEWS[teacher]}_label"].to_numpy(float)))
+        gone = pool.sparkSession.createDataFrame([(int(i),) for i in found["text_id"]], "text_id long")
+        pool = pool.join(F.broadcast(gone), "text_id", "left_anti")  # about 2 * most rows
+    betas = fit_views(known, label, taught)
+    odds = np.stack([log_odds(predict_logistic(v, b)) for v, b in zip(known, betas)], axis=1)
+    return [*betas, fit_logistic(odds, label)]
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS) -> DataFrame:
     """For each row of ``docs(doc_id, text, lang, source, n_chars)``: doc_id, content_score, metadata_score, score, kept.
 
     ``labels(doc_id, quality)`` marks good documents with 1; rows with a null are
-    ignored. Up to ``training_docs`` labelled and as many other documents, picked by
-    a hash of their id, are learnt from; all are scored. Null columns count as
+    ignored. About ``training_docs`` labelled documents, picked by a hash, are learnt
+    from; the rounds choose from all others, equal ones once. All are scored. Null columns count as
     unknown, a null text as empty; repeated rows get equal scores. Without labels of
     both kinds every score is the mean label, or 0.5.
     """
@@ -83,30 +138,28 @@ def quality_scores(docs: DataFrame, labels: DataFrame, training_docs: int = TRAI
         for rows in batches:
             rows = rows.astype(object).where(rows.notna(), None)
             yield pd.DataFrame({
-                "doc_id": rows["doc_id"], "content": [content_view(t) for t in rows["text"]],
+                "doc_id": rows["doc_id"], "text_id": rows["text_id"], "content": [content_view(t) for t in rows["text"]],
                 "metadata": [metadata_view(*r) for r in zip(rows["lang"], rows["source"], rows["n_chars"], rows["text"])]})
 
     columns = [F.col(c).cast(t) for c, t in
                (("doc_id", "long"), ("text", "string"), ("lang", "string"), ("source", "string"), ("n_chars", "double"))]
-    seen = materialize(docs.select(*columns).mapInPandas(run, "doc_id long, content array<double>, metadata array<double>"),
+    keyed = docs.select(*columns, F.xxhash64(*columns[1:]).alias("text_id"))
+    seen = materialize(keyed.mapInPandas(run, "doc_id long, text_id long, content array<double>, metadata array<double>"),
                        run_folder(spark, "views"))
     labels = labels.select("doc_id", F.col("quality").cast("double").alias("label")).dropna().dropDuplicates(["doc_id"])
-    joined = seen.join(labels, "doc_id", "left")
-    drawn = [joined.where(side).orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_docs).toPandas()
-             for side in ("label is not null", "label is null")]
-    arrays = lambda part, name: np.array(part[name].tolist(), float).reshape(len(part), -1)
-    label = drawn[0]["label"].to_numpy(float)
+    sample = sampled(seen.select("doc_id", *VIEWS).join(labels, "doc_id"), training_docs, "doc_id").toPandas()
+    label = sample["label"].to_numpy(float)
     if len(set(label)) < 2:
         mean = float(label.mean()) if len(label) else 0.5
         return seen.select("doc_id", *[F.lit(mean).alias(c) for c in ("content_score", "metadata_score", "score")],
                            F.lit(mean >= 0.5).alias("kept"))
-    pool = [arrays(drawn[1], c) if len(drawn[1]) else np.zeros((0, arrays(drawn[0], c).shape[1])) for c in ("content", "metadata")]
-    content, metadata, both = co_train((arrays(drawn[0], "content"), arrays(drawn[0], "metadata")), label, tuple(pool))
+    pool = materialize(seen.join(labels, "doc_id", "left_anti").select("text_id", *VIEWS).dropDuplicates(["text_id"]), run_folder(spark, "pool"))
+    content, metadata, both = co_train((matrix(sample["content"]), matrix(sample["metadata"])), label, pool, max(1, training_docs // (2 * ROUNDS)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             if len(rows):
-                one, two = predict_logistic(arrays(rows, "content"), content), predict_logistic(arrays(rows, "metadata"), metadata)
+                one, two = predict_logistic(matrix(rows["content"]), content), predict_logistic(matrix(rows["metadata"]), metadata)
                 p = predict_logistic(np.stack([log_odds(one), log_odds(two)], axis=1), both)
                 yield pd.DataFrame({"doc_id": rows["doc_id"], "content_score": one, "metadata_score": two, "score": p, "kept": p >= 0.5})
 

@@ -26,11 +26,12 @@ from pyspark.sql import types as T
 
 from rentlake.llm.linear import fit_logistic, sigmoid
 from rentlake.llm.near_dedup import near_duplicates
+from rentlake.llm.tables import sampled
 from rentlake.llm.words import SMALL_SLICE_BYTES, text_slices, words_of
 from rentlake.runtime import materialize, run_folder
 from rentlake.sources.tables import table_path
 
-#: Different labelled texts to learn from, at most.
+#: Different labelled texts to learn from, about.
 TRAINING_DOCS = 12_000
 #: A term is kept if it occurs in this many toxic documents (in all, if there are fewer), and this share of its documents is toxic.
 LEAST_TOXIC_DOCS, LEAST_TOXIC_SHARE = 4, 0.7
@@ -92,18 +93,18 @@ def label_model(votes: np.ndarray, start: np.ndarray, passes: int = 30) -> np.nd
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, training_docs: int) -> DataFrame:
-    """doc_id, text, toxic of up to ``training_docs`` different texts, without near copies.
+    """doc_id, text, toxic of about ``training_docs`` different texts, without near copies.
 
     A text whose copies have different labels is toxic if at least half of them are.
     """
     spark = docs.sparkSession
     labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna().dropDuplicates(["doc_id"])
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64(F.col("text").cast("string")).alias("text_id"))
-    chosen = (texts.select("doc_id", "text_id").join(labels, "doc_id").groupBy("text_id")
-              .agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("text_id"), "text_id").limit(training_docs))
+    different = materialize(texts.select("doc_id", "text_id").join(labels, "doc_id").groupBy("text_id").agg(
+        F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic")), run_folder(spark, "labelled"))
+    chosen = sampled(different, training_docs, "text_id")
     sample = materialize(texts.join(F.broadcast(chosen), ["doc_id", "text_id"]).dropDuplicates(["text_id"])
-                         .select("doc_id", "text", "toxic"), run_folder(spark, "labelled"))  # at most training_docs rows are broadcast
+                         .select("doc_id", "text", "toxic"), run_folder(spark, "labelled"))  # about training_docs rows are broadcast
     alone = near_duplicates(sample).where("kept").select("doc_id")
     return materialize(sample.join(F.broadcast(alone), "doc_id", "left_semi"), run_folder(spark, "labelled"))
 
@@ -150,7 +151,7 @@ def train(docs: DataFrame, labels: DataFrame, training_docs: int) -> tuple[dict[
 def toxicity(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS) -> DataFrame:
     """``docs`` with the columns ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on), which replace such columns.
 
-    Learns from up to ``training_docs`` different texts with ``labels(doc_id, toxic)``,
+    Learns from about ``training_docs`` different texts with ``labels(doc_id, toxic)``,
     picked by a hash; labels with a null are ignored, and near copies count once. Only the text counts for a
     score. A null or empty text gets the score of a text without toxic terms, as do
     all if there are no toxic labels. Repeated rows get equal scores.

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentlake.llm.tables import sampled
 from rentlake.sources.tables import table_path
 
 LAST = "\U0010ffff"
@@ -82,9 +83,9 @@ def url_verdicts(pages: DataFrame, rules: list[Rule] | None = None, otherwise: s
     for rule in rules if rules is not None else RULES:
         by_host.setdefault(host_key(rule.host), []).append(rule)
 
-    # Bounds of the ranges come from a sample of fixed size; they affect balance, not results.
-    sampled = parts.select("host").orderBy(F.xxhash64("page_id", "path")).limit(SAMPLE_PER_RANGE * ranges).collect()
-    keys = sorted(host_key(r.host) for r in sampled)
+    # Bounds of the ranges come from a sample; they affect balance, not results.
+    some = sampled(pages, SAMPLE_PER_RANGE * ranges, "page_id", "url").select(host.alias("host")).collect()
+    keys = sorted(host_key(r.host) for r in some)
     bounds = [keys[len(keys) * i // ranges] for i in range(1, ranges)] if keys else []
     copies = [(bucket, key) for key in by_host
               for bucket in range(bisect_left(bounds, key), bisect_right(bounds, key + LAST) + 1)]

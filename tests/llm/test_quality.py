@@ -7,10 +7,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rentlake.llm.quality_model import quality_scores, quality_scores_from_tables
+from rentlake.llm.quality_model import ROUNDS, co_train, fit_views, most_certain, quality_scores, quality_scores_from_tables
 from rentlake.llm.quality_rules import quality_verdicts, quality_verdicts_from_tables
 
 
@@ -68,11 +69,35 @@ def test_classifier_on_held_out_documents(spark, sf_medium):
     assert quality_scores_from_tables(spark, sf_medium).count() == documents.count()
 
 
+def test_rounds_same_as_on_lists(spark):
+    """Two views of made-up numbers: the rounds on a table against the same rounds on lists."""
+    rng = np.random.default_rng(1)
+    truth = rng.random(600) < 0.5
+    views = [np.where(truth, 1, -1)[:, None] * np.array([1.0, 0.5]) + rng.normal(0, 0.8, (600, 2)) for _ in range(2)]
+    known, label = tuple(v[:40] for v in views), truth[:40].astype(float)
+    pool = spark.createDataFrame([(i, *(v[i].tolist() for v in views)) for i in range(40, 600)], "text_id long, content array<double>, metadata array<double>")
+    taught, left = ([], []), np.arange(40, 600)
+    for _ in range(ROUNDS):
+        odds = [views[v][left] @ b[:-1] + b[-1] for v, b in enumerate(fit_views(known, label, taught))]
+        sure = [np.abs(o) > np.log(0.95 / 0.05) for o in odds]
+        if not (sure[0] | sure[1]).any():
+            break
+        for teacher, pupil in ((0, 1), (1, 0)):
+            taught[pupil].append((views[pupil][left[sure[teacher]]], (odds[teacher][sure[teacher]] > 0).astype(float)))
+        left = left[~(sure[0] | sure[1])]
+    assert len(left) < 500 and len(taught[0]) > 1
+    for got, expected in zip(co_train(known, label, pool, 10_000), fit_views(known, label, taught)):
+        assert np.allclose(got, expected, atol=1e-4)
+    few = most_certain(pool, fit_views(known, label, ([], [])), 50)
+    assert all(30 < few[c].notna().sum() < 75 for c in ("content_label", "metadata_label"))
+
+
 def test_classifier_on_odd_rows(spark, documents):
     labels = spark.createDataFrame([(1, 1), (2, None), (None, 0)], "doc_id long, quality int")
     rows = [(1, "a b"), (1, "a b"), (None, None), (4, "")]
     assert [r.score for r in quality_scores(documents(rows), labels).collect()] == [1.0] * 4
     both = labels.union(spark.createDataFrame([(4, 0)], "doc_id long, quality int"))
+    assert quality_scores(documents(rows).selectExpr("*", "1 as text_id", "2 as label", "3 as content"), both).count() == 4
     nulls = documents(rows).withColumns({"lang": F.lit(None), "n_chars": F.lit(None).cast("long")})
     assert all(0 <= r.score <= 1 for r in quality_scores(nulls, both).collect())
     assert quality_scores(documents([]), labels).count() == 0
