@@ -14,6 +14,7 @@ skipped at the scan.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -147,12 +148,12 @@ def zscore_until_stable(df: DataFrame, columns: list[str] | None = None,
 
     The passes iterate over a cached projection of the filtered columns
     only, re-cached after every pass so each aggregate plans over a short
-    lineage; since every filter is a function of those columns, the
-    accumulated filters are applied to the full rows once at the end.
+    lineage. Every filter keeps an interval of one column, so a row was removed
+    exactly if it lies outside the survivors' range of some column: that is how
+    the full rows are filtered, once, at the end.
     """
     columns = list(columns or schemas.OUTLIER_COLUMNS)
     current = df.select(columns).persist(StorageLevel.MEMORY_AND_DISK)
-    predicates: list[Column] = []
     passes = 0
     try:
         leading = column_moments(current, columns[0])
@@ -165,13 +166,13 @@ def zscore_until_stable(df: DataFrame, columns: list[str] | None = None,
             leading = column_moments(survivors, columns[0])
             current.unpersist()
             current = survivors
-            predicates += [keep_predicate(m.column, m, threshold) for m in cascade.steps]
             if leading.n == before or leading.n == 0:
                 break
             before = leading.n
+        bounds = current.agg(*[f(c) for c in columns for f in (F.min, F.max)]).first()
     finally:
         current.unpersist()
-    kept = df
-    for predicate in predicates:
-        kept = kept.where(predicate)
-    return kept, passes
+    if bounds[0] is None:
+        return df.where(F.lit(False)), passes
+    within = [F.col(c).between(bounds[2 * i], bounds[2 * i + 1]) for i, c in enumerate(columns)]
+    return df.where(functools.reduce(Column.__and__, within)), passes
