@@ -29,7 +29,7 @@ END_OF_TEXT = 2
 ROWS_PER_INDEX = 1000
 STRIPE_BYTES = 16 << 20
 #: Distinct words whose ids a Python worker remembers; beyond that, those of the present texts stay.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 100_000
 TOKEN_SCHEMA = "doc_id long, part int, part_start long, tokens array<int>"
 
 
@@ -140,15 +140,17 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_cache("word encoder").clear()  # this worker may have written the files
         for batch in batches:
             tokens = batch.column("tokens")
-            ids, offsets = tokens.flatten().to_numpy(zero_copy_only=False).astype("<u4"), tokens.offsets.to_numpy()
+            ids, offsets = tokens.flatten().to_numpy(zero_copy_only=False).astype("<i4", copy=False), tokens.offsets.to_numpy()
             offsets = offsets - offsets[0]
             sums = [zlib.crc32(ids[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("part"), batch.column("part_start"),
                  pa.array(np.diff(offsets).astype(np.int64)), pa.array(sums, pa.int64())],
                 names=["doc_id", "part", "part_start", "n_tokens", "ids_crc32"])
+        pa.default_memory_pool().release_unused()
 
     rows = read_token_files(spark, path)
     parts = rows.groupBy("part").agg(F.max(F.col("part_start") + F.size("tokens")).alias("tokens"))
