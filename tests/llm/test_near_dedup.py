@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
+from collections import Counter
 
 import pytest
 
 from rentlake.llm import near_dedup
-from rentlake.llm.near_dedup import near_duplicates
+from rentlake.llm.near_dedup import near_duplicates, near_duplicates_from_tables
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -59,3 +61,28 @@ def test_empty_table_and_clashing_columns(spark, documents):
                                 "doc_id int, text string, bucket int, component string")
     assert sorted(near_duplicates(odd).collect(), key=str) == sorted(
         [(1, 1, 1, True), (1, 1, 1, True), (None, 1, 1, False), (None, 1, None, True)], key=str)
+
+
+def test_finds_every_link_of_stored_documents(spark, sf_medium):
+    """All pairs that share a shingle, compared on whole sets."""
+    docs = spark.read.parquet(os.path.join(sf_medium, "documents.parquet"))
+    sets, holders, group = {}, {}, {}
+    for doc_id, text in docs.select("doc_id", "text").collect():
+        words = re.findall("[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda c: c[0].lower(), text or ""))
+        sets[doc_id] = set(zip(words, words[1:])) if len(words) > 1 else {tuple(words)} - {()}
+        group[doc_id] = doc_id
+        for shingle in sets[doc_id]:
+            holders.setdefault(shingle, []).append(doc_id)
+
+    def first(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    for one, own in sets.items():
+        for other, shared in Counter(d for shingle in own for d in holders[shingle] if d < one).items():
+            if 100 * shared >= 80 * (len(own) + len(sets[other]) - shared):
+                a, b = sorted((first(one), first(other)))
+                group[b] = a
+    got = {r.doc_id: r.component_id for r in near_duplicates_from_tables(spark, sf_medium).collect()}
+    assert got == {i: first(i) for i in group} and len(set(got.values())) < len(got)
