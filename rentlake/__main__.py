@@ -4,6 +4,7 @@ Commands:
 
 * ``nightly``  – one run date end to end: pages to bronze, silver, gold, serving table;
 * ``backfill`` – re-extract a range of run dates from saved pages into bronze;
+* ``late``     – add pages fetched days late to bronze and silver;
 * ``silver``   – rebuild silver from the bronze store;
 * ``gold``     – rebuild gold from silver and the gazetteer;
 * ``publish``  – load gold into the serving table;
@@ -52,6 +53,11 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--first", required=True)
     backfill.add_argument("--last", required=True)
 
+    late = sub.add_parser("late", help="add pages fetched days late to bronze and silver")
+    late.add_argument("--pages", required=True, help="late result pages (Parquet)")
+    late.add_argument("--bronze", required=True)
+    late.add_argument("--silver", required=True)
+
     silver = sub.add_parser("silver", help="rebuild silver from the bronze store")
     silver.add_argument("--bronze", required=True)
     silver.add_argument("--silver", required=True)
@@ -90,6 +96,9 @@ def run(args: argparse.Namespace, spark: SparkSession) -> str:
         empty = extraction.bronze_backfill(read_result_pages(spark, args.pages), args.first, args.last,
                                            args.bronze)
         return "run dates without cards: " + (", ".join(d.isoformat() for d in empty) or "none")
+    if args.command == "late":
+        added = imports.late_pages_refresh(read_result_pages(spark, args.pages), args.bronze, args.silver)
+        return f"silver rows added: {added.count()}"
     if args.command == "silver":
         rows = medallion.bronze_to_silver(bronze_store.bronze_scan(spark, args.bronze), args.silver)
         return f"silver rows written: {rows}"

@@ -17,6 +17,10 @@ NON_DIGITS = "[^0-9]"
 # ASCII white space; group 1 is the integer part that is kept.
 COUNT_PATTERN = r"^[ \t\n\x0B\f\r]*([+-]?[0-9]+)(\.[0-9]*)?[ \t\n\x0B\f\r]*\z"
 
+# The digits of a unit such as m2, and a text with exactly one number outside units.
+UNIT_DIGITS = "[mM][0-9]([0-9.,]*[0-9])?"
+ONE_NUMBER = r"^[^0-9]*([0-9]+|[0-9]{1,3}(?:\.[0-9]{3})+)(?:,[0-9]+)?[^0-9]*\z"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -40,6 +44,16 @@ def count_to_int(c: str | Column) -> Column:
     return F.regexp_extract(_col(c), COUNT_PATTERN, 1).try_cast("int")
 
 
+def shown_number(c: str | Column) -> Column:
+    """The whole number that a reader sees in a money or area text: 'R$ 1.234,00' -> 1234, '70 m2' -> 70.
+
+    Dots group thousands and a comma starts decimals, which are cut off. Digits directly
+    after an 'm' belong to the unit. NULL for a text with no number, several ('50 - 70 m²')
+    or one written otherwise ('1.23'), and beyond 32 bits.
+    """
+    return F.replace(F.regexp_extract(F.regexp_replace(_col(c), UNIT_DIGITS, ""), ONE_NUMBER, 1), F.lit("."), F.lit("")).try_cast("int")
+
+
 def address_text(c: str | Column) -> Column:
     """The address carried unchanged: no trimming, case or Unicode change."""
     return _col(c).cast("string")

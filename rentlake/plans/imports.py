@@ -2,7 +2,8 @@
 
 * a folder tree of saved HTML pages, ``<scrape_date>/page_<page_number>_<page_id>.html``;
 * old per-day bronze exports, ``scraped_rent_sp_<yyyy-mm-dd>.parquet``, whose
-  date exists only in the file name.
+  date exists only in the file name;
+* result pages that were fetched days after their run date.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake import schemas
-from rentlake.operators import extract
+from rentlake.functions.html_cards import DEFAULT_SELECTORS, CardSelectors
+from rentlake.operators import clean, extract
 from rentlake.plans import extraction, medallion
+from rentlake.runtime import materialize, run_folder
 from rentlake.sources import bronze_store, layers
 
 # Path of a saved page: the run date folder, then page number and page id in the name.
@@ -82,3 +85,29 @@ def nightly_refresh(pages: DataFrame, gazetteer: DataFrame, run_date: dt.date |
     layers.switch_version(spark, silver)
     layers.switch_version(spark, gold)
     return served
+
+
+def late_pages_refresh(pages: DataFrame, bronze: str, silver: str,
+                       selectors: CardSelectors = DEFAULT_SELECTORS) -> DataFrame:
+    """Add pages fetched days late to the stored bronze dates and silver; return the rows new in silver.
+
+    Each page inside its own run date's weekday window adds its cards to that date, unless
+    the date already has the page. A page's cards are written to one file, which appears
+    whole or not at all: after a stop, running the job again adds just the missing pages.
+    Silver is completed from the dates concerned, also where a stop came before it, and
+    replaced as a new version. Nothing is rewritten if nothing is new.
+    """
+    spark = pages.sparkSession
+    late = pages.where(F.col("html").isNotNull() & extract.in_page_window(F.col("page_number"), F.col("scrape_date")))
+    dates = [r[0] for r in late.select("scrape_date").distinct().collect()]
+    concerned = F.col("scrape_date").isin(dates)
+    page = ["scrape_date", "page_id"]
+    known = bronze_store.bronze_scan(spark, bronze).where(concerned).select(*page).distinct()
+    cards = extract.bronze_rows(late.join(known, page, "left_anti").dropDuplicates(page), selectors)
+    bronze_store.bronze_append(cards, bronze)
+    before = layers.silver_scan(spark, silver)
+    of_dates = clean.silver(bronze_store.bronze_scan(spark, bronze).where(concerned))
+    added = materialize(of_dates.join(before, schemas.SILVER_COLUMNS, "left_anti"), run_folder(spark, "late-silver"))
+    if not added.isEmpty():
+        layers.layer_safe_replace(before.unionByName(added), silver)
+    return added

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentlake import schemas
 from rentlake.functions.parsing import neighborhood_of
 from rentlake.operators import clean, enrich, outliers
-from rentlake.plans.medallion import _NINE, _SIX, _SIX_NOT_NULL, PARSED_BRONZE_SQL, cascade_ctes_sql
-from rentlake.plans.reports import FLAT_KEY, flat_days
+from rentlake.plans.medallion import _NINE, _SIX, _SIX_NOT_NULL, ENRICHED_CTES_SQL, PARSED_BRONZE_SQL, cascade_ctes_sql
+from rentlake.plans.reports import FLAT_KEY, flat_days, neighborhood_profile
 from rentlake.runtime import materialize, run_folder
 from rentlake.sources.tables import TableFolder
 
@@ -84,8 +87,43 @@ def neighborhood_rent_index(bronze: DataFrame) -> DataFrame:
     return changes.withColumn("rent_index", 100 * F.product("change").over(so_far))
 
 
+def dashboard_history(bronze: DataFrame, gazetteer: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """The neighborhood profile as it stood at the end of each month, from what had been collected by then.
+
+    A listing belongs to its first month and all later ones; outliers are judged for each
+    month on its own. Listings are located and stored once, with the months that still show
+    them, so each outlier step is one pass for all months. Only its statistics, one row per
+    month, come to the driver.
+    """
+    months = sorted(r[0] for r in bronze.select(F.trunc("scrape_date", "month")).distinct().collect())
+    parsed = clean.parse_listings(bronze, keep=("scrape_date",))
+    missing = F.max(F.greatest(*[F.col(c).isNull() for c in schemas.SILVER_COLUMNS])).alias("missing")
+    listings = parsed.groupBy(*schemas.SILVER_COLUMNS).agg(F.trunc(F.min("scrape_date"), "month").alias("since"), missing).where("not missing").drop("missing")
+    located = enrich.with_neighborhood(enrich.geocode_lookup(listings, enrich.first_answers(gazetteer)))
+    stored = materialize(located.select(*schemas.GOLD_COLUMNS, "since").na.drop("any"), run_folder(bronze.sparkSession, "dashboard-history"))
+    shown = _months_where(months, lambda month: F.col("since") <= F.lit(month))
+    current = stored.withColumn("months", shown)
+    for column in schemas.OUTLIER_COLUMNS:
+        rows = current.select(F.explode("months").alias("month"), column).groupBy("month").agg(
+            F.count(column).alias("n"), F.avg(column).alias("mean"), outliers.spread_of(column).alias("sd")).collect()
+        steps = {r["month"]: outliers.Moments(column, r["n"], r["mean"], r["sd"]) for r in rows}
+        kept = _months_where(sorted(steps), lambda month: outliers.keep_predicate(column, steps[month], threshold))
+        current = current.withColumn("months", F.array_intersect("months", kept))
+    return neighborhood_profile(current.withColumn("month", F.explode("months")), by=("month",))
+
+
+def _months_where(months: list[dt.date], holds: Callable[[dt.date], Column]) -> Column:
+    """The months for which a condition on the row holds, as an array."""
+    return F.array_compact(F.array(F.lit(None).cast("date"), *[F.when(holds(month), F.lit(month)) for month in months]))
+
+
 # -- queries over a table folder ---------------------------------------------------
 
+def dashboard_history_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    tables = TableFolder(spark, folder)
+    return dashboard_history(tables.bronze_listings(), tables.gazetteer())
+
+
 def current_market_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     tables = TableFolder(spark, folder)
     return current_market(tables.bronze_listings(), tables.gazetteer())
@@ -144,3 +182,16 @@ changes AS (
 SELECT a.neighborhood, a.month, any_value(a.matched_flats) AS matched_flats, any_value(a.change) AS change,
        100 * product(b.change) AS rent_index
 FROM changes a JOIN changes b ON a.neighborhood = b.neighborhood AND b.month <= a.month GROUP BY a.neighborhood, a.month"""
+
+# Each month's listings are marked with it; every outlier step then takes its statistics per month.
+DASHBOARD_HISTORY_SQL = f"""WITH {ENRICHED_CTES_SQL},
+months AS (SELECT DISTINCT CAST(date_trunc('month', scrape_date) AS DATE) AS month FROM bronze_listings),
+known AS (SELECT DISTINCT month, {_SIX} FROM parsed JOIN months ON date_trunc('month', scrape_date) <= month WHERE {_SIX_NOT_NULL}),
+kept0 AS (SELECT * FROM known JOIN enriched USING ({_SIX})),
+""" + ",\n".join(
+    f"kept{i + 1} AS (SELECT * FROM kept{i} WINDOW m AS (PARTITION BY month) "
+    f"QUALIFY abs(({c} - avg({c}) OVER m) / nullif(stddev_samp({c}) OVER m, 0)) <= 3)"
+    for i, c in enumerate(schemas.OUTLIER_COLUMNS)) + """
+SELECT month, neighborhood, count(*) AS listings, avg(price) AS avg_price, avg(total_price) AS avg_total_price,
+       avg(floor_size) AS avg_floor_size, avg(number_of_rooms) AS avg_rooms, avg(number_of_bathrooms) AS avg_bathrooms
+FROM kept4 GROUP BY month, neighborhood"""

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from rentlake import schemas
 from rentlake.functions.geo import great_circle_km
-from rentlake.functions.parsing import area_of, count_to_int, digits_to_int, parsed_listing_columns
-from rentlake.operators import clean, enrich
-from rentlake.plans.medallion import COUNT_SQL_EXPR, DIGITS_SQL_EXPR, SILVER_CTES_SQL, silver_of
-from rentlake.runtime import run_folder
+from rentlake.functions.parsing import area_of, count_to_int, digits_to_int, parsed_listing_columns, shown_number
+from rentlake.operators import clean, enrich, outliers
+from rentlake.plans.medallion import (_SIX, _SIX_NOT_NULL, COUNT_SQL_EXPR, DIGITS_SQL_EXPR, GOLD_CTES_SQL, PARSED_BRONZE_SQL, SILVER_CTES_SQL,
+                                      silver_of)
+from rentlake.runtime import materialize, run_folder
 from rentlake.sources import layers
 from rentlake.sources.tables import TableFolder
 
@@ -122,8 +123,62 @@ def field_formats(bronze: DataFrame) -> DataFrame:
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
 
 
+FATES = ["incomplete", "no_neighborhood", "no_coordinates", "outlier", "served"]
+
+
+def listing_funnel(bronze: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Per snapshot day, how many cards reach the dashboard and where the others are lost.
+
+    Every card, repeats included, has the first fate that applies: a field can't be read, the
+    address names no neighborhood, it has no coordinates, gold drops it as an outlier, or it is
+    served. Each distinct listing is located and judged once; its cards per day, no more
+    entries than there are days, travel along.
+    """
+    fields = schemas.SILVER_COLUMNS
+    daily = clean.parse_listings(bronze, keep=("scrape_date",)).groupBy("scrape_date", *fields).agg(F.count(F.lit(1)).alias("cards"))
+    listings = daily.groupBy(*fields).agg(F.collect_list(F.struct("scrape_date", "cards")).alias("days"))
+    located = enrich.with_neighborhood(enrich.geocode_lookup(listings, enrich.first_answers(gazetteer)))
+    judged = materialize(located, run_folder(bronze.sparkSession, "listing-funnel"))
+    cascade = outliers.zscore_cascade(judged.na.drop("any", subset=schemas.GOLD_COLUMNS))
+    lost = lambda *columns: F.greatest(*[F.col(c).isNull() for c in columns])
+    fate = F.when(lost(*fields), "incomplete").when(F.col("neighborhood").isNull(), "no_neighborhood").when(
+        lost("latitude", "longitude") | F.isnan("latitude") | F.isnan("longitude"), "no_coordinates")
+    for step in cascade.steps:
+        fate = fate.when(~outliers.keep_predicate(step.column, step, 3.0), "outlier")
+    days = judged.select(fate.otherwise("served").alias("fate"), F.inline("days"))
+    return days.groupBy("scrape_date").agg(
+        F.sum("cards").alias("cards"), *[F.sum(F.when(F.col("fate") == f, F.col("cards")).otherwise(0)).alias(f) for f in FATES])
+
+
+def number_repair(bronze: DataFrame) -> DataFrame:
+    """Silver with the amounts and areas that a reader sees, and how often silver misreads them.
+
+    Silver keeps every digit, which makes 702 of '70 m2' and 123400 of 'R$ 1.234,00'.
+    ``misreadings`` counts the other complete rows that silver has for the same cards.
+    """
+    repaired = ["price", "total_price", "floor_size"]
+    parsed = clean.parse_listings(bronze, keep=[shown_number(c).alias(f"shown_{c}") for c in repaired])
+    read = [f"shown_{c}" if c in repaired else c for c in schemas.SILVER_COLUMNS]
+    readings = clean.distinct_complete(parsed, [*read, *repaired], required=read)
+    same = F.lit(True)
+    for c in repaired:
+        same &= F.col(c) == F.col(f"shown_{c}")
+    dropped = F.greatest(*[F.col(c).isNull() for c in repaired])  # silver leaves out what it can't read
+    counted = readings.groupBy(*read).agg(F.count_if(~dropped & ~same).alias("misreadings"))
+    return counted.select(*[F.col(r).alias(c) for r, c in zip(read, schemas.SILVER_COLUMNS)], "misreadings")
+
+
 # -- queries over a table folder -------------------------------------------------------
 
+def listing_funnel_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    tables = TableFolder(spark, folder)
+    return listing_funnel(tables.bronze_listings(), tables.gazetteer())
+
+
+def number_repair_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return number_repair(TableFolder(spark, folder).bronze_listings())
+
+
 def field_formats_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return field_formats(TableFolder(spark, folder).bronze_listings())
 
@@ -212,3 +267,28 @@ FIELD_FORMATS_SQL = "WITH given AS (" + " UNION ALL ".join(
 SELECT field, regexp_replace(text, '[0-9]+', '9', 'g') AS format, count(*) AS rows, count(value) AS parsed,
        min(value) AS min_value, max(value) AS max_value, min(scrape_date) AS first_seen, max(scrape_date) AS last_seen
 FROM given GROUP BY ALL"""
+
+LISTING_FUNNEL_SQL = f"""WITH {GOLD_CTES_SQL},
+kept AS (SELECT DISTINCT {_SIX}, true AS served FROM gold),
+fates AS (
+  SELECT p.scrape_date,
+         CASE WHEN NOT ({" AND ".join(f"p.{c} IS NOT NULL" for c in schemas.SILVER_COLUMNS)}) THEN 'incomplete'
+              WHEN string_split(p.address, ',')[2] IS NULL THEN 'no_neighborhood'
+              WHEN b.latitude IS NULL OR b.longitude IS NULL OR isnan(b.latitude) OR isnan(b.longitude) THEN 'no_coordinates'
+              WHEN k.served THEN 'served' ELSE 'outlier' END AS fate
+  FROM parsed p LEFT JOIN best b ON p.address = b.address LEFT JOIN kept k ON ({", ".join(f"p.{c}" for c in schemas.SILVER_COLUMNS)}) = ({", ".join(f"k.{c}" for c in schemas.SILVER_COLUMNS)}))
+SELECT scrape_date, count(*) AS cards, {", ".join(f"count(*) FILTER (fate = '{f}') AS {f}" for f in FATES)}
+FROM fates GROUP BY scrape_date"""
+
+# All numbers of a text, less those after an m; exactly one must be left, and be well written.
+_NUMBERS_SQL = r"list_filter(regexp_extract_all({c}, '[mM]?[0-9](?:[0-9.,]*[0-9])?'), lambda x: NOT lower(x[1]) = 'm')"
+_SHOWN_SQL = (f"CASE WHEN len({_NUMBERS_SQL}) = 1 AND regexp_full_match({_NUMBERS_SQL}[1], "
+              r"'([0-9]+|[0-9]{{1,3}}([.][0-9]{{3}})+)(,[0-9]+)?') "
+              f"THEN TRY_CAST(replace(string_split({_NUMBERS_SQL}[1], ',')[1], '.', '') AS INTEGER) END")
+NUMBER_REPAIR_SQL = f"""WITH parsed AS ({PARSED_BRONZE_SQL}),
+shown AS (SELECT DISTINCT {", ".join(f"{_SHOWN_SQL.format(c=c)} AS {c}" for c in ("price", "total_price"))}, address,
+                 {_SHOWN_SQL.format(c="floor_size")} AS floor_size, {COUNT_SQL_EXPR.format(c="number_of_rooms")} AS number_of_rooms,
+                 {COUNT_SQL_EXPR.format(c="number_of_bathrooms")} AS number_of_bathrooms, page_id, card_index FROM bronze_listings),
+silver AS (SELECT DISTINCT page_id, card_index, ({_SIX}) AS six FROM parsed WHERE {_SIX_NOT_NULL})
+SELECT {_SIX}, count(DISTINCT six) FILTER (six <> ({_SIX})) AS misreadings
+FROM shown LEFT JOIN silver USING (page_id, card_index) WHERE {_SIX_NOT_NULL} GROUP BY {_SIX}"""

@@ -27,9 +27,9 @@ from rentlake.sources.tables import TableFolder
 # -- reports on gold -----------------------------------------------------------------
 
 
-def neighborhood_profile(gold: DataFrame) -> DataFrame:
-    """The average apartment of each neighborhood (exact neighborhood values)."""
-    return gold.groupBy("neighborhood").agg(
+def neighborhood_profile(gold: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The average apartment of each neighborhood (exact neighborhood values), per value of ``by``."""
+    return gold.groupBy(*by, "neighborhood").agg(
         F.count(F.lit(1)).alias("listings"),
         F.avg("price").alias("avg_price"),
         F.avg("total_price").alias("avg_total_price"),

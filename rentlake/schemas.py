@@ -65,6 +65,15 @@ GAZETTEER = T.StructType(
     ]
 )
 
+# The site's own listing number behind each bronze card, NULL when its link could not be read.
+LISTING_LINKS = T.StructType(
+    [
+        T.StructField("page_id", T.LongType()),
+        T.StructField("card_index", T.IntegerType()),
+        T.StructField("listing_number", T.LongType()),
+    ]
+)
+
 SILVER = T.StructType(
     [
         T.StructField("price", T.IntegerType()),

@@ -39,6 +39,12 @@ def bronze_write(batch: DataFrame, store: str) -> None:
     )
 
 
+def bronze_append(rows: DataFrame, store: str) -> None:
+    """Add bronze rows to their dates; rows stored before stay."""
+    rows.select([F.col(f.name).cast(f.dataType) for f in schemas.BRONZE.fields]).write.mode("append") \
+        .partitionBy("scrape_date").parquet(store)
+
+
 def bronze_scan(spark: SparkSession, store: str) -> DataFrame:
     """Every stored bronze date as one table.
 

@@ -1,8 +1,10 @@
 """Readers for the raw input tables, always with their declared schemas.
 
 A table folder holds one Parquet dataset per table, named ``<table>.parquet``:
-``result_pages`` (saved search-result pages), ``bronze_listings`` (daily
-listing snapshots) and ``gazetteer`` (cached geocoder answers).
+``result_pages`` (saved search-result pages), ``late_pages`` (pages fetched days
+after their run date), ``bronze_listings`` (daily listing snapshots),
+``listing_links`` (the site's listing number behind each card) and ``gazetteer``
+(cached geocoder answers).
 """
 
 from __future__ import annotations
@@ -52,3 +54,10 @@ class TableFolder:
 
     def gazetteer(self) -> DataFrame:
         return read_gazetteer(self.spark, self.path("gazetteer"))
+
+    def late_pages(self) -> DataFrame:
+        """Pages that came in days after their run date."""
+        return spread(read_result_pages(self.spark, self.path("late_pages")))
+
+    def listing_links(self) -> DataFrame:
+        return self.spark.read.schema(schemas.LISTING_LINKS).parquet(self.path("listing_links"))

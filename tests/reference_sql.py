@@ -13,7 +13,7 @@ def duck(folder: str, sql: str):
     """Run reference SQL in DuckDB over the folder's tables, registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ("result_pages", "bronze_listings", "gazetteer"):
+    for name in ("result_pages", "bronze_listings", "gazetteer", "listing_links"):
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentlake import schemas
-from rentlake.operators import extract
+from rentlake.operators import clean, extract
 from rentlake.plans import extraction, imports
-from rentlake.sources import bronze_store
+from rentlake.sources import bronze_store, layers
 
 # Made-up listing texts, including awkward ones: entities, markup characters,
 # non-breaking spaces, empty fields and very long values.
@@ -218,3 +218,35 @@ def test_fetch_reports_account_for_every_fetch_and_card(spark, data_dir, folder_
     coverage = extraction.page_window_coverage_from_tables(spark, folder)
     assert coverage.where(F.col("pages_ok") + F.size("missing_pages") != 10).count() == 0
     assert coverage.count() == report.count()
+
+
+def test_late_pages_end_as_if_on_time(spark, tmp_store):
+    """In any order, twice, or after a stop before silver: both stores equal a rebuild with all pages."""
+    listing = lambda n: (f"R$ {n}", f"R$ {n + 100}", f"Rua {n}", "Centro, Cidade", "70 m²", "2", "1")
+    on_time = [(1, 0, MON, 200, page_html([listing(1), listing(2)])), (2, 10, TUE, 200, page_html([listing(3)]))]
+    late = [(3, 9, MON, 200, page_html([listing(2), listing(4)])), (4, 12, TUE, 200, page_html([listing(5), listing(5)])),
+            (1, 0, MON, 200, page_html([listing(6)])), (5, 10, MON, 200, page_html([listing(7)])),  # stored already; outside Monday's window
+            (6, 1, MON, None, None), (7, 2, MON, 200, "<html></html>"), (8, 20, TUE + dt.timedelta(days=1), 200, page_html([listing(8)]))]
+    expected = rows(extract.bronze_rows(pages_df(spark, on_time + [late[0], late[1], late[6]])))
+    for name, parts in {"once": [late], "reversed": [late[::-1]], "parts": [late[3:], late[:3], late]}.items():
+        bronze, silver = f"{tmp_store}/{name}-bronze", f"{tmp_store}/{name}-silver"
+        bronze_store.bronze_write(extract.bronze_rows(pages_df(spark, on_time)), bronze)
+        layers.layer_overwrite(clean.silver(bronze_store.bronze_scan(spark, bronze)), silver)
+        added = [r.price for part in parts for r in imports.late_pages_refresh(pages_df(spark, part), bronze, silver).collect()]
+        assert sorted(added) == [4, 5, 8]
+        assert rows(bronze_store.bronze_scan(spark, bronze)) == expected
+        assert rows(layers.silver_scan(spark, silver)) == rows(clean.silver(bronze_store.bronze_scan(spark, bronze)))
+        version = layers.current_version(spark, silver)
+        assert imports.late_pages_refresh(pages_df(spark, late), bronze, silver).count() == 0
+        assert layers.current_version(spark, silver) == version and rows(bronze_store.bronze_scan(spark, bronze)) == expected
+    # Stopped after the cards were stored: silver is completed by the next run.
+    bronze, silver = f"{tmp_store}/stopped-bronze", f"{tmp_store}/stopped-silver"
+    bronze_store.bronze_write(extract.bronze_rows(pages_df(spark, on_time)), bronze)
+    layers.layer_overwrite(clean.silver(bronze_store.bronze_scan(spark, bronze)), silver)
+    bronze_store.bronze_append(extract.bronze_rows(pages_df(spark, [late[0]])), bronze)
+    assert sorted(r.price for r in imports.late_pages_refresh(pages_df(spark, late), bronze, silver).collect()) == [4, 5, 8]
+    assert rows(bronze_store.bronze_scan(spark, bronze)) == expected
+
+
+def rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)

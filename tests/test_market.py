@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from rentlake import schemas
-from rentlake.plans import market
+from rentlake.plans import market, medallion, reports
 
 START = dt.date(2024, 1, 1)
 
@@ -53,3 +54,23 @@ def test_latest_offers(spark):
     rows = [(92, 1, 1000), (80, 2, 700), (93, 2, 1000), (99, 3, 1500), (99, 3, 1600), (98, 3, 1400), (99, 4, "a combinar"), (95, 4, 800)]
     got = sorted((r.address.split(",")[0], r.price, (r.last_seen - START).days) for r in market.latest_offers(bronze(spark, rows)).collect())
     assert got == [("Rua 2", 1000, 93), ("Rua 3", 1500, 99), ("Rua 3", 1600, 99), ("Rua 4", 800, 95)]
+
+
+def test_dashboard_history_is_each_months_profile(spark):
+    """Every month equals the profile over what had been collected by then; a month without collection has none."""
+    rows = [(day, n, 1000 + 10 * n) for n in range(1, 60) for day in (n % 30, 95 + n % 3)] + [(100, 60, 90_000), (2, 61, 800)]
+    places = [(f"Rua {n}, {'Norte' if n < 50 else 'Sul'}, Cidade", 0, -23 - n / 1000, -46.5 - n % 9 / 1000, "", "", None) for n in range(1, 62)]
+    gazetteer = spark.createDataFrame(places, schemas.GAZETTEER)
+    # The dear flat of April is an outlier only there.
+    cards = bronze(spark, rows).withColumn("total_price", F.col("price")).withColumn("floor_size", (F.col("page_id") % 7 + 40).cast("string"))
+    got = {}
+    for r in market.dashboard_history(cards, gazetteer).collect():
+        got.setdefault(r.month, []).append(tuple(r)[1:])
+    ends = {dt.date(2024, 1, 1): dt.date(2024, 1, 31), dt.date(2024, 4, 1): dt.date(2024, 4, 30)}
+    assert sorted(got) == sorted(ends)
+    assert sum(r[1] for r in got[dt.date(2024, 1, 1)]) == 60
+    for month, end in ends.items():
+        profile = reports.neighborhood_profile(medallion.gold_from(cards.where(F.col("scrape_date") <= F.lit(end)), gazetteer))
+        expected = sorted(map(tuple, profile.collect()))
+        assert [r[:2] for r in sorted(got[month])] == [r[:2] for r in expected]
+        assert [v for r in sorted(got[month]) for v in r[2:]] == pytest.approx([v for r in expected for v in r[2:]])

@@ -7,7 +7,7 @@ import os
 import pytest
 from reference_sql import assert_same_rows
 
-from rentlake.plans import extraction, market, medallion, places, quality, reports
+from rentlake.plans import extraction, market, medallion, numbers, places, quality, reports
 from rentlake.streaming import listings as streams
 
 CASES = {
@@ -57,6 +57,11 @@ CASES = {
     "neighborhood_repair": (places.neighborhood_repair_from_tables, places.NEIGHBORHOOD_REPAIR_SQL),
     "comparable_listings": (places.comparable_listings_from_tables, places.COMPARABLE_LISTINGS_SQL),
     "rent_map_tiles": (places.rent_map_tiles_from_tables, places.RENT_MAP_TILES_SQL),
+    "dashboard_history": (market.dashboard_history_from_tables, market.DASHBOARD_HISTORY_SQL),
+    "listing_funnel": (quality.listing_funnel_from_tables, quality.LISTING_FUNNEL_SQL),
+    "number_repair": (quality.number_repair_from_tables, quality.NUMBER_REPAIR_SQL),
+    "identity_audit": (numbers.identity_audit_from_tables, numbers.IDENTITY_AUDIT_SQL),
+    "listing_versions": (numbers.listing_versions_from_tables, numbers.LISTING_VERSIONS_SQL),
     "neighborhood_profile_stream": (streams.neighborhood_profile_stream_from_tables,
                                     streams.NEIGHBORHOOD_PROFILE_STREAM_SQL),
 }
