@@ -54,6 +54,20 @@ def _cards_of_pages(selectors: CardSelectors):
     return run
 
 
+def _texts_of_pages(selectors: CardSelectors):
+    parse = html_cards.parse_cards
+    names = list(schemas.CARD_TEXT_COLUMNS)
+
+    def run(batches):
+        for pdf in batches:
+            cards = [parse(html, selectors) if isinstance(html, str) else [] for html in pdf.pop("html")]
+            for position, name in enumerate(names):
+                pdf[name] = [[fields[position] for fields in page] for page in cards]
+            yield pdf
+
+    return run
+
+
 def _card_counts(selectors: CardSelectors):
     count = html_cards.count_cards
 
@@ -81,6 +95,23 @@ def extract_cards(pages: DataFrame, selectors: CardSelectors = DEFAULT_SELECTORS
     return slim.mapInPandas(_cards_of_pages(selectors), CARD_SCHEMA)
 
 
+def page_cards(pages: DataFrame, selectors: CardSelectors = DEFAULT_SELECTORS) -> DataFrame:
+    """One row per page with its cards' texts in six arrays, empty for a page without cards.
+
+    For jobs that drop pages after comparing them with others: the texts are a small part
+    of a page, so its HTML need not be shuffled. ``cards_of`` gives the bronze rows.
+    """
+    arrays = ", ".join(f"{c} array<string>" for c in schemas.CARD_TEXT_COLUMNS)
+    return pages.select("page_id", "scrape_date", "html").mapInPandas(
+        _texts_of_pages(selectors), f"page_id bigint, scrape_date date, {arrays}")
+
+
+def cards_of(parsed: DataFrame) -> DataFrame:
+    """Bronze rows of the pages from ``page_cards``."""
+    cards = parsed.select("scrape_date", "page_id", F.posexplode(F.arrays_zip(*schemas.CARD_TEXT_COLUMNS)).alias("card_index", "card"))
+    return cards.select("scrape_date", "page_id", "card_index", "card.*")
+
+
 def card_explode(pages: DataFrame, selectors: CardSelectors = DEFAULT_SELECTORS) -> DataFrame:
     """The cards of every page, identified by page and position."""
     return extract_cards(pages, selectors).select("page_id", "scrape_date", "card_index")

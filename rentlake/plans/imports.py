@@ -103,8 +103,8 @@ def late_pages_refresh(pages: DataFrame, bronze: str, silver: str,
     concerned = F.col("scrape_date").isin(dates)
     page = ["scrape_date", "page_id"]
     known = bronze_store.bronze_scan(spark, bronze).where(concerned).select(*page).distinct()
-    cards = extract.bronze_rows(late.join(known, page, "left_anti").dropDuplicates(page), selectors)
-    bronze_store.bronze_append(cards, bronze)
+    new = extract.page_cards(late, selectors).join(known, page, "left_anti").dropDuplicates(page)
+    bronze_store.bronze_append(extract.cards_of(new), bronze)
     before = layers.silver_scan(spark, silver)
     of_dates = clean.silver(bronze_store.bronze_scan(spark, bronze).where(concerned))
     added = materialize(of_dates.join(before, schemas.SILVER_COLUMNS, "left_anti"), run_folder(spark, "late-silver"))

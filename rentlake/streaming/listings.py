@@ -152,13 +152,13 @@ def pages_stream_to_bronze(spark: SparkSession, source: str, store: str, checkpo
                            state_partitions: int | None = None) -> StreamingQuery:
     """Append the cards of arriving result pages to a date-partitioned bronze store.
 
-    A page id seen before adds nothing (deduplication state keyed by page_id).
+    A page id seen before adds nothing (deduplication state keyed by page_id). Pages are
+    parsed where they are read, so that only their texts reach the deduplication.
     The file sink's commit log makes every micro-batch land exactly once.
     """
     prefer_rocksdb_state(spark)
     pages = read_stream(spark, source, schemas.RESULT_PAGES, base_path, max_files_per_trigger)
-    fresh = pages.select("page_id", "scrape_date", "html").dropDuplicates(["page_id"])
-    cards = extract.bronze_rows(fresh)
+    cards = extract.cards_of(extract.page_cards(pages).dropDuplicates(["page_id"]))
     writer = (
         cards.writeStream.format("parquet").partitionBy("scrape_date")
         .option("path", store).option("checkpointLocation", checkpoint).outputMode("append")

@@ -220,6 +220,13 @@ def test_fetch_reports_account_for_every_fetch_and_card(spark, data_dir, folder_
     assert coverage.count() == report.count()
 
 
+def test_page_cards_hold_the_same_rows(spark):
+    pages = pages_df(spark, [(1, 0, MON, 200, page_html(CARDS)), (2, 1, MON, None, None), (3, 1, TUE, 200, ""), (4, 1, TUE, 200, page_html(CARDS[2:]))])
+    parsed = extract.page_cards(pages)
+    assert parsed.count() == 4
+    assert rows(extract.cards_of(parsed)) == rows(extract.bronze_rows(pages))
+
+
 def test_late_pages_end_as_if_on_time(spark, tmp_store):
     """In any order, twice, or after a stop before silver: both stores equal a rebuild with all pages."""
     listing = lambda n: (f"R$ {n}", f"R$ {n + 100}", f"Rua {n}", "Centro, Cidade", "70 m²", "2", "1")

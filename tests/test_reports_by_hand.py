@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from rentlake import schemas
-from rentlake.plans import reports
+from rentlake.plans import quality, reports
 
 MONDAY, TUESDAY, NEXT_MONDAY = dt.date(2024, 7, 1), dt.date(2024, 7, 2), dt.date(2024, 7, 8)
 
@@ -51,3 +53,46 @@ def test_history_reports(spark):
     assert rows_of(reports.rent_change_events(history)) == [(*a, NEXT_MONDAY, TUESDAY, 1000, 1300)]
     assert rows_of(reports.listing_churn(history)) == [
         (MONDAY, 1, 1, 0), (TUESDAY, 2, 1, 1), (NEXT_MONDAY, 1, 0, None)]
+
+
+def test_bronze_quality_report(spark):
+    """One card three times, and one with nothing readable but its rooms; the next day has no comma in its address."""
+    good = (MONDAY, 1, 0, "R$ 1.000", "R$ 1.200", "Rua A, Norte, Cidade", "50 m²", "2", "1")
+    rows = [good, good, good, (MONDAY, 1, 1, "a combinar", "", "", "m²", "2", "1 - 2"), (TUESDAY, 2, 0, "R$ 900", "?", "Rua A", "40", "?", "1")]
+    assert rows_of(reports.bronze_quality_report(spark.createDataFrame(rows, schemas.BRONZE))) == [(MONDAY, 4, 2, 1, 1, 1, 0, 1, 1, 1), (TUESDAY, 1, 0, 0, 1, 0, 1, 0, 0, 1)]
+
+
+def test_address_variants(spark):
+    """Case, white space and the form of an accent make variants; another street and the empty address don't."""
+    written = ["Rua São, Norte", "RUA SÃO, Norte", " Rua  Sa\u0303o, Norte", "Rua São, Norte", "Rua Sao, Norte", "", ""]
+    cards = [(MONDAY, i, 0, "1", "1", address, "1", "1", "1") for i, address in enumerate(written)]
+    assert rows_of(reports.address_variants(spark.createDataFrame(cards, schemas.BRONZE))) == [("rua são, norte", 3, 4)]
+
+
+def gazetteer(spark, answers):
+    return spark.createDataFrame([(address, rank, lat, lon, "", None, None) for address, rank, lat, lon in answers], schemas.GAZETTEER)
+
+
+def test_ungeocoded_addresses(spark):
+    """The second answer doesn't help where the first has no place."""
+    silver = spark.createDataFrame([(p, p, a, 50, 1, 1) for p, a in [(1, "A"), (2, "A"), (1, "B"), (1, "C"), (1, "a")]], schemas.SILVER)
+    answers = gazetteer(spark, [("B", 1, -23.0, -46.0), ("B", 0, None, None), ("C", 0, -23.0, -46.0), ("C", 1, None, None), ("D", 0, None, None)])
+    assert rows_of(quality.ungeocoded_addresses(silver, answers)) == [("A", 2, "no_answer"), ("B", 1, "no_geometry"), ("a", 1, "no_answer")]
+
+
+def test_gazetteer_quality(spark):
+    """A degree of latitude is 111.195 km; 0.1 degrees are within 20 km, and second answers aren't judged."""
+    near = [(f"Rua {i}, {i}, Norte, Cidade", 0, -23.0, -46.0) for i in range(3)]
+    answers = near + [("Rua X, Norte, Cidade", 0, -24.0, -46.0), ("Rua X, Norte, Cidade", 1, -23.0, -46.0), ("Rua Y, Norte, Cidade", 0, -23.1, -46.0),
+                      ("Rua 0, 0, Norte, Cidade", 1, 10.0, 10.0), ("Rua Z, Sul, Cidade", 0, 50.0, 8.0), ("Norte", 0, 50.0, 8.0), ("Rua W, Norte, Cidade", 0, None, None)]
+    (row,) = quality.gazetteer_quality(gazetteer(spark, answers)).collect()
+    assert tuple(row)[:6] == ("Rua X, Norte, Cidade", "Norte", -24.0, -46.0, -23.0, -46.0) and row.answers == 2
+    assert row.distance_km == pytest.approx(111.195, abs=0.001)
+
+
+def test_serving_diff(spark):
+    """A changed rent is one row gone and one new; repeated rows count once."""
+    row = lambda price, neighborhood=" Norte": (price, 2000, "Rua A, Norte, Cidade", 50, 2, 1, -23.5, -46.6, neighborhood)
+    new, old = [row(1), row(2), row(2), row(5, None)], [row(1), row(1), row(3), row(5, None)]
+    got = quality.serving_diff(spark.createDataFrame(new, schemas.GOLD), spark.createDataFrame(old, schemas.GOLD))
+    assert sorted((r.price, r.change) for r in got.collect()) == [(2, "added"), (3, "removed")]
