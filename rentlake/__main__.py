@@ -8,7 +8,7 @@ Commands:
 * ``silver``   – rebuild silver from the bronze store;
 * ``gold``     – rebuild gold from silver and the gazetteer;
 * ``publish``  – load gold into the serving table;
-* ``report``   – write one report over a gold layer or the bronze store as Parquet.
+* ``report``   – write one report over the stored layers and tables as Parquet.
 
 The session comes from ``spark-submit`` (or a local default); it must name a
 shared ``spark.checkpoint.dir`` on a cluster.
@@ -17,21 +17,46 @@ shared ``spark.checkpoint.dir`` on a cluster.
 from __future__ import annotations
 
 import argparse
+import importlib
 import sys
 
 from pyspark.sql import SparkSession
 
 from rentlake.session import with_recommended_conf
 
-GOLD_REPORTS = [
-    "neighborhood_profile", "neighborhood_detail", "neighborhood_price_per_m2", "neighborhood_rank",
-    "room_mix", "neighborhood_rent_quantiles", "rent_floor_regression", "underpriced_listings",
-]
-GAZETTEER_REPORTS = ["gazetteer_quality"]
-BRONZE_REPORTS = [
-    "rent_trend_by_day", "neighborhood_rent_trend", "listing_history", "listing_churn",
-    "rent_change_events", "daily_distinct_addresses_approx", "bronze_quality_report", "address_variants",
-]
+# Each report's module in rentlake.plans and the inputs it takes, in order.
+REPORTS = {
+    "neighborhood_profile": ("reports", ["gold"]),
+    "neighborhood_detail": ("reports", ["gold"]),
+    "neighborhood_price_per_m2": ("reports", ["gold"]),
+    "neighborhood_rank": ("reports", ["gold"]),
+    "room_mix": ("reports", ["gold"]),
+    "neighborhood_rent_quantiles": ("reports", ["gold"]),
+    "rent_floor_regression": ("reports", ["gold"]),
+    "underpriced_listings": ("models", ["gold"]),
+    "comparable_listings": ("places", ["gold"]),
+    "neighborhood_repair": ("places", ["gold"]),
+    "rent_map_tiles": ("places", ["gold"]),
+    "rent_trend_by_day": ("reports", ["bronze"]),
+    "neighborhood_rent_trend": ("reports", ["bronze"]),
+    "listing_history": ("reports", ["bronze"]),
+    "listing_churn": ("reports", ["bronze"]),
+    "rent_change_events": ("reports", ["bronze"]),
+    "daily_distinct_addresses_approx": ("reports", ["bronze"]),
+    "bronze_quality_report": ("reports", ["bronze"]),
+    "address_variants": ("reports", ["bronze"]),
+    "field_formats": ("quality", ["bronze"]),
+    "number_repair": ("quality", ["bronze"]),
+    "time_on_market": ("market", ["bronze"]),
+    "neighborhood_rent_index": ("market", ["bronze"]),
+    "current_market": ("market", ["bronze", "gazetteer"]),
+    "dashboard_history": ("market", ["bronze", "gazetteer"]),
+    "listing_funnel": ("quality", ["bronze", "gazetteer"]),
+    "identity_audit": ("numbers", ["bronze", "links"]),
+    "listing_versions": ("numbers", ["bronze", "links"]),
+    "same_flat_listings": ("numbers", ["bronze", "links"]),
+    "gazetteer_quality": ("quality", ["gazetteer"]),
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -73,19 +98,20 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--table", default="listings")
 
     report = sub.add_parser("report", help="write one report as Parquet")
-    report.add_argument("name", choices=GOLD_REPORTS + BRONZE_REPORTS + GAZETTEER_REPORTS)
-    report.add_argument("--gold", help="gold layer, for gold reports")
-    report.add_argument("--bronze", help="bronze store, for history reports")
-    report.add_argument("--gazetteer", help="cached geocoder answers, for the gazetteer report")
+    report.add_argument("name", choices=list(REPORTS))
+    report.add_argument("--gold", help="gold layer")
+    report.add_argument("--bronze", help="bronze store")
+    report.add_argument("--gazetteer", help="cached geocoder answers (Parquet)")
+    report.add_argument("--links", help="listing numbers of the bronze cards (Parquet)")
     report.add_argument("--out", required=True)
     return parser
 
 
 def run(args: argparse.Namespace, spark: SparkSession) -> str:
     """Run one command; returns a one-line summary."""
-    from rentlake.plans import extraction, imports, medallion, models, quality, reports
+    from rentlake.plans import extraction, imports, medallion
     from rentlake.sources import bronze_store, layers
-    from rentlake.sources.tables import read_gazetteer, read_result_pages
+    from rentlake.sources.tables import read_gazetteer, read_listing_links, read_result_pages
 
     if args.command == "nightly":
         served = imports.nightly_refresh(
@@ -108,19 +134,13 @@ def run(args: argparse.Namespace, spark: SparkSession) -> str:
     if args.command == "publish":
         served = medallion.gold_to_serving(spark, args.gold, args.database, args.table)
         return f"serving table {args.database}.{args.table}: {served.count()} rows"
-    if args.name in GOLD_REPORTS:
-        if not args.gold:
-            raise SystemExit(f"{args.name} needs --gold")
-        module = models if args.name == "underpriced_listings" else reports
-        result = getattr(module, args.name)(layers.gold_scan(spark, args.gold))
-    elif args.name in GAZETTEER_REPORTS:
-        if not args.gazetteer:
-            raise SystemExit(f"{args.name} needs --gazetteer")
-        result = quality.gazetteer_quality(read_gazetteer(spark, args.gazetteer))
-    else:
-        if not args.bronze:
-            raise SystemExit(f"{args.name} needs --bronze")
-        result = getattr(reports, args.name)(bronze_store.bronze_scan(spark, args.bronze))
+    module, inputs = REPORTS[args.name]
+    missing = [f"--{name}" for name in inputs if not getattr(args, name)]
+    if missing:
+        raise SystemExit(f"{args.name} needs {' and '.join(missing)}")
+    readers = {"gold": layers.gold_scan, "bronze": bronze_store.bronze_scan, "gazetteer": read_gazetteer, "links": read_listing_links}
+    report = getattr(importlib.import_module(f"rentlake.plans.{module}"), args.name)
+    result = report(*[readers[name](spark, getattr(args, name)) for name in inputs])
     rows = layers.layer_overwrite(result, args.out)
     return f"{args.name}: {rows} rows written to {args.out}"
 

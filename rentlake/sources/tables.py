@@ -34,6 +34,11 @@ def read_gazetteer(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.GAZETTEER).parquet(path)
 
 
+def read_listing_links(spark: SparkSession, path: str) -> DataFrame:
+    """The site's listing number behind each bronze card."""
+    return spark.read.schema(schemas.LISTING_LINKS).parquet(path)
+
+
 class TableFolder:
     """The input tables of one data folder, read with declared schemas."""
 
@@ -60,4 +65,4 @@ class TableFolder:
         return spread(read_result_pages(self.spark, self.path("late_pages")))
 
     def listing_links(self) -> DataFrame:
-        return self.spark.read.schema(schemas.LISTING_LINKS).parquet(self.path("listing_links"))
+        return read_listing_links(self.spark, self.path("listing_links"))
