@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from rentlake import schemas
-from rentlake.plans import quality, reports
+from rentlake.plans import market, quality, reports
 
 MONDAY, TUESDAY, NEXT_MONDAY = dt.date(2024, 7, 1), dt.date(2024, 7, 2), dt.date(2024, 7, 8)
 
@@ -96,3 +96,29 @@ def test_serving_diff(spark):
     new, old = [row(1), row(2), row(2), row(5, None)], [row(1), row(1), row(3), row(5, None)]
     got = quality.serving_diff(spark.createDataFrame(new, schemas.GOLD), spark.createDataFrame(old, schemas.GOLD))
     assert sorted((r.price, r.change) for r in got.collect()) == [(2, "added"), (3, "removed")]
+
+
+def test_listing_funnel(spark):
+    """Monday: one card shown twice is served twice, an area 100 times too large is an outlier, others lack a field, a comma or a place."""
+    def card(day, i, address, rent="R$ 900", area=None):
+        return (day, i, 0, rent, f"R$ {1000 + i % 3}", address, area or f"{50 + i % 2} m²", "2", "1")
+
+    served = [card(TUESDAY, i, f"Rua {i}, Norte, Cidade") for i in range(40)]
+    monday = [card(MONDAY, 1, "Rua 1, Norte, Cidade")] * 2 + [card(MONDAY, 2, "Rua 2, Norte, Cidade", area="5000 m²"), card(MONDAY, 3, "Rua 3", "?"),
+                                                             card(MONDAY, 4, "Rua 4"), card(MONDAY, 5, "Rua 99, Norte, Cidade"), card(MONDAY, 6, "Rua 98, Norte, Cidade")]
+    answers = [(f"Rua {i}, Norte, Cidade", 0, -23 - i % 2 / 100, -46 - i % 3 / 100) for i in range(40)] + [("Rua 98, Norte, Cidade", 0, float("nan"), -46.0)]
+    got = quality.listing_funnel(spark.createDataFrame(monday + served, schemas.BRONZE), gazetteer(spark, answers))
+    assert got.columns[1:] == ["cards", *quality.FATES]
+    assert rows_of(got) == [(MONDAY, 7, 1, 1, 2, 1, 2), (TUESDAY, 40, 0, 0, 0, 0, 40)]
+
+
+def test_number_repair(spark):
+    """Three spellings of one card: silver reads one rightly and two wrongly; what it can't read is no misreading."""
+    texts = [("R$ 1.234", "70 m²"), ("R$ 1.234,00", "70 m²"), ("R$ 1.234", "70 m2"), ("R$ 1.234", "70 m2"), ("R$ 1.234,0000000", "70 m²"), ("R$ 1.234", "50 - 70 m²")]
+    cards = [(MONDAY, i, 0, price, "R$ 2.000", "Rua A, Norte, Cidade", area, "2", "1") for i, (price, area) in enumerate(texts)]
+    assert rows_of(quality.number_repair(spark.createDataFrame(cards, schemas.BRONZE))) == [(1234, 2000, "Rua A, Norte, Cidade", 70, 2, 1, 2)]
+
+
+def test_no_listings(spark):
+    empty, answers = spark.createDataFrame([], schemas.BRONZE), gazetteer(spark, [("A", 0, 1.0, 1.0)])
+    assert [df.count() for df in (quality.listing_funnel(empty, answers), market.dashboard_history(empty, answers), quality.number_repair(empty))] == [0, 0, 0]
