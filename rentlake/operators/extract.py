@@ -1,8 +1,9 @@
 """Listing extraction: saved result pages to one row per listing card.
 
 All field extraction happens in one distributed pass over the page table:
-``mapInPandas`` parses each page once and emits every card with its six
-texts. Only ``page_id``, ``scrape_date`` and ``html`` enter the Python stage,
+``mapInArrow`` parses each page once and emits every card with its six
+texts. A task turns one page at a time into Python text and hands its cards on
+in small batches, so its memory doesn't grow with the number of pages. Only ``page_id``, ``scrape_date`` and ``html`` enter the Python stage,
 so Spark prunes the other page columns at the scan.
 """
 
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,30 +27,29 @@ cloudpickle.register_pickle_by_value(html_cards)
 CARD_SCHEMA = "page_id bigint, scrape_date date, card_index int, " + schemas.ddl(schemas.BRONZE_TEXT)
 
 
+#: Cards that a task holds before it hands them on; those of one page stay together.
+CARDS_PER_BATCH = 2000
+
+
 def _cards_of_pages(selectors: CardSelectors):
-    parse = html_cards.parse_cards
+    parse, most = html_cards.parse_cards, CARDS_PER_BATCH
     names = list(schemas.CARD_TEXT_COLUMNS)
 
     def run(batches):
-        for pdf in batches:
-            ids, dates, idx = [], [], []
-            cols = [[] for _ in range(6)]
-            for page_id, day, html in zip(pdf["page_id"], pdf["scrape_date"], pdf["html"]):
-                if html is None or (isinstance(html, float) and html != html):
-                    continue
-                for i, fields in enumerate(parse(html, selectors)):
-                    ids.append(page_id)
-                    dates.append(day)
-                    idx.append(i)
-                    for c, value in zip(cols, fields):
-                        c.append(value)
-            if not ids:
-                continue
-            out = {"page_id": pd.array(ids, dtype="int64"), "scrape_date": pd.Series(dates, dtype="object"),
-                   "card_index": pd.array(idx, dtype="int32")}
-            for name, values in zip(names, cols):
-                out[name] = values
-            yield pd.DataFrame(out)
+        for batch in batches:
+            html, row, position, cards = batch.column("html"), [], [], []
+            for i in range(len(batch)):
+                found = parse(html[i].as_py(), selectors)
+                row += [i] * len(found)
+                position += range(len(found))
+                cards += found
+                if cards and (len(cards) >= most or i == len(batch) - 1):
+                    of_page = [batch.column(c).take(pa.array(row)) for c in ("page_id", "scrape_date")]
+                    texts = [pa.array(values, pa.string()) for values in zip(*cards)]
+                    yield pa.RecordBatch.from_arrays([*of_page, pa.array(position, pa.int32()), *texts],
+                                                     names=["page_id", "scrape_date", "card_index", *names])
+                    row, position, cards = [], [], []
+        pa.default_memory_pool().release_unused()
 
     return run
 
@@ -72,14 +72,12 @@ def _card_counts(selectors: CardSelectors):
     count = html_cards.count_cards
 
     def run(batches):
-        for pdf in batches:
-            html = pdf.pop("html")
-            pdf["cards"] = pd.array(
-                [0 if (h is None or (isinstance(h, float) and h != h)) else count(h, selectors)
-                 for h in html],
-                dtype="int32",
-            )
-            yield pdf
+        for batch in batches:
+            html = batch.column("html")
+            cards = pa.array([count(html[i].as_py(), selectors) for i in range(len(batch))], pa.int32())
+            kept = [name for name in batch.schema.names if name != "html"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), cards], names=[*kept, "cards"])
+        pa.default_memory_pool().release_unused()
 
     return run
 
@@ -92,7 +90,7 @@ def extract_cards(pages: DataFrame, selectors: CardSelectors = DEFAULT_SELECTORS
     six ''. No text is NULL.
     """
     slim = pages.select("page_id", "scrape_date", "html")
-    return slim.mapInPandas(_cards_of_pages(selectors), CARD_SCHEMA)
+    return slim.mapInArrow(_cards_of_pages(selectors), CARD_SCHEMA)
 
 
 def page_cards(pages: DataFrame, selectors: CardSelectors = DEFAULT_SELECTORS) -> DataFrame:
@@ -134,7 +132,7 @@ def with_card_counts(pages: DataFrame, selectors: CardSelectors = DEFAULT_SELECT
     """Each page row without its html but with ``cards``, its number of listing cards."""
     out_fields = [f for f in pages.schema.fields if f.name != "html"]
     out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out_fields)
-    return pages.mapInPandas(_card_counts(selectors), out_schema + ", cards int")
+    return pages.mapInArrow(_card_counts(selectors), out_schema + ", cards int")
 
 
 def window_first_page(run_date: Column) -> Column:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import html
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -257,3 +259,27 @@ def test_late_pages_end_as_if_on_time(spark, tmp_store):
 
 def rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
+
+
+def _many_pages(pages: int = 300) -> pa.RecordBatch:
+    """Made-up pages of about 100 KB, with 20 cards each."""
+    html = "<p>" + "text " * 20_000 + "</p>" + '<div class="l-card__content"><p itemprop="floorSize">50 m2</p></div>' * 20
+    return pa.RecordBatch.from_pydict({"page_id": pa.array(range(pages), pa.int64()), "scrape_date": [dt.date(2024, 7, 1)] * pages,
+                                       "html": [html] * pages})
+
+
+def _python_mb(run, batch) -> tuple[float, list]:
+    """Most memory that Python objects take while the batches come, and the rows of each batch."""
+    tracemalloc.start()
+    try:
+        rows = [out.num_rows for out in run(iter([batch]))]
+        return tracemalloc.get_traced_memory()[1] / 1e6, rows
+    finally:
+        tracemalloc.stop()
+
+
+def test_parsing_holds_one_page_at_a_time():
+    """Thirty megabytes of pages take a few as Python objects, and their cards come in small batches."""
+    mb, rows = _python_mb(extract._cards_of_pages(extract.DEFAULT_SELECTORS), _many_pages())
+    assert sum(rows) == 6000 and max(rows) < 3000
+    assert mb < 10
