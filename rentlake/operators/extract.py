@@ -55,15 +55,21 @@ def _cards_of_pages(selectors: CardSelectors):
 
 
 def _texts_of_pages(selectors: CardSelectors):
-    parse = html_cards.parse_cards
+    parse, most = html_cards.parse_cards, CARDS_PER_BATCH
     names = list(schemas.CARD_TEXT_COLUMNS)
 
     def run(batches):
-        for pdf in batches:
-            cards = [parse(html, selectors) if isinstance(html, str) else [] for html in pdf.pop("html")]
-            for position, name in enumerate(names):
-                pdf[name] = [[fields[position] for fields in page] for page in cards]
-            yield pdf
+        for batch in batches:
+            html, first, held, pages = batch.column("html"), 0, 0, []
+            for i in range(len(batch)):
+                pages.append(parse(html[i].as_py(), selectors))
+                held += len(pages[-1])
+                if held >= most or i == len(batch) - 1:
+                    of_page = [batch.column(c).slice(first, len(pages)) for c in ("page_id", "scrape_date")]
+                    texts = [pa.array([[card[n] for card in page] for page in pages], pa.list_(pa.string())) for n in range(len(names))]
+                    yield pa.RecordBatch.from_arrays([*of_page, *texts], names=["page_id", "scrape_date", *names])
+                    first, held, pages = i + 1, 0, []
+        pa.default_memory_pool().release_unused()
 
     return run
 
@@ -100,7 +106,7 @@ def page_cards(pages: DataFrame, selectors: CardSelectors = DEFAULT_SELECTORS) -
     of a page, so its HTML need not be shuffled. ``cards_of`` gives the bronze rows.
     """
     arrays = ", ".join(f"{c} array<string>" for c in schemas.CARD_TEXT_COLUMNS)
-    return pages.select("page_id", "scrape_date", "html").mapInPandas(
+    return pages.select("page_id", "scrape_date", "html").mapInArrow(
         _texts_of_pages(selectors), f"page_id bigint, scrape_date date, {arrays}")
 
 

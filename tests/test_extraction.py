@@ -283,3 +283,9 @@ def test_parsing_holds_one_page_at_a_time():
     mb, rows = _python_mb(extract._cards_of_pages(extract.DEFAULT_SELECTORS), _many_pages())
     assert sum(rows) == 6000 and max(rows) < 3000
     assert mb < 10
+
+
+def test_late_pages_are_parsed_one_at_a_time():
+    mb, rows = _python_mb(extract._texts_of_pages(extract.DEFAULT_SELECTORS), _many_pages())
+    assert sum(rows) == 300 and max(rows) < 150
+    assert mb < 10
