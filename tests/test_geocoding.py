@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rentlake import schemas
@@ -64,6 +67,16 @@ def test_resolve_calls_once_per_address(spark, tmp_store):
     assert resolved.where(F.col("address").startswith("Rua Quente")).first().latitude == -23.5
 
 
+def test_each_task_asks_for_a_range_of_addresses_in_order(spark):
+    """Made-up addresses in no order: a store sorted by address is read once from front to back."""
+    addresses = spark.createDataFrame([(f"Rua {i * 7919 % 1000:03}",) for i in range(1000)], "address string").repartition(5)
+    asked_at = lambda address: [{"latitude": float(TaskContext.get().partitionId()), "longitude": time.perf_counter()}]
+    answers = enrich.resolve_answers(addresses, asked_at, partitions=4).collect()
+    order = [r.address for r in sorted(answers, key=lambda r: (r.latitude, r.longitude))]
+    assert order == [f"Rua {i:03}" for i in range(1000)]
+    assert len({r.latitude for r in answers}) == 4
+
+
 def test_resolver_errors_fail_the_job(spark, tmp_store):
     def broken(address):
         raise RuntimeError("geocoder unavailable")
