@@ -36,3 +36,17 @@ def shifts(reach: int) -> Column:
     """All (x, y, z) of whole numbers from -``reach`` to ``reach``."""
     steps = range(-reach, reach + 1)
     return F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.lit(z).alias("z")) for x in steps for y in steps for z in steps])
+
+
+def z_order(point: Column, edge: float = 2.0**-7) -> Column:
+    """A number for the cell of ``edge`` km that holds a point; cells close in this order are close in space.
+
+    It takes the bits of the cell's x, y and z in turn, so that each larger cube is one run of numbers.
+    """
+    def spread(whole: Column) -> Column:  # two zeros before each of 21 bits
+        for by, kept in ((32, 0x1F00000000FFFF), (16, 0x1F0000FF0000FF), (8, 0x100F00F00F00F00F), (4, 0x10C30C30C30C30C3), (2, 0x1249249249249249)):
+            whole = whole.bitwiseOR(F.shiftleft(whole, by)).bitwiseAND(F.lit(kept))
+        return whole
+
+    x, y, z = (spread(F.floor(point[axis] / edge).cast("long")) for axis in "xyz")
+    return x.bitwiseOR(F.shiftleft(y, 1)).bitwiseOR(F.shiftleft(z, 2))

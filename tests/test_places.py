@@ -6,7 +6,10 @@ import math
 import os
 import random
 
+import pandas as pd
+
 from rentlake import schemas
+from rentlake.operators import nearest
 from rentlake.operators.clusters import chain_clusters
 from rentlake.operators.nearest import comparable_listings
 from rentlake.plans import places
@@ -35,6 +38,22 @@ def test_comparables_same_as_search(spark):
     assert len(got["Rua 3, Norte, Cidade"]) == 3
 
 
+def test_comparables_from_several_blocks(spark, monkeypatch):
+    """The same flats in blocks so small that many places have their nearest in others."""
+    monkeypatch.setattr(nearest, "BLOCK_PLACES", 25)
+    test_comparables_same_as_search(spark)
+
+
+def test_only_the_nearest_pairs_leave_a_block():
+    """Made-up places on a plane: about as many pairs as there are nearest places, however many lie around."""
+    rng = random.Random(10)
+    places = pd.DataFrame([(str(i), 0.0, 0.0, 1, 1, rng.uniform(0, 9), rng.uniform(0, 9), 0.0, 0) for i in range(3000)],
+                          columns=["place", "latitude", "longitude", "number_of_rooms", "listings", "x", "y", "z", "block"])
+    places["code"] = places["x"].astype(int) * 10 + places["y"].astype(int)
+    pairs = nearest._pairs_in_block(5)(places, nearest._with_reach(5)(places))
+    assert set(pairs.groupby("place").size()) == {6}
+
+
 def chains(points, step):
     """Sizes and centres of the groups found by walking from point to point."""
     left, out = [p for p in points if None not in p and not any(v != v for v in p[1:])], []
