@@ -77,6 +77,16 @@ def test_each_task_asks_for_a_range_of_addresses_in_order(spark):
     assert len({r.latitude for r in answers}) == 4
 
 
+def test_few_addresses_are_still_asked_by_all_cores(spark):
+    """Made-up addresses of a few KB: asking takes long, however small the texts are."""
+    addresses = spark.createDataFrame([(f"Rua {i:03}",) for i in range(1000)], "address string")
+    task_of = lambda address: [{"latitude": float(TaskContext.get().partitionId()), "longitude": 0.0}]
+    tasks = enrich.resolve_answers(addresses, task_of).groupBy("latitude").count().collect()
+    cores = spark.sparkContext.defaultParallelism
+    assert sum(t["count"] for t in tasks) == 1000
+    assert len(tasks) > cores and max(t["count"] for t in tasks) < 1000 / cores
+
+
 def test_resolver_errors_fail_the_job(spark, tmp_store):
     def broken(address):
         raise RuntimeError("geocoder unavailable")
